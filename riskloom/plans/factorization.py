@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import binarize_label
-from riskloom.operators import encode, fm, metrics
+from riskloom.operators import encode, fm, ftrl, metrics
 from riskloom.plans import inputs
 from riskloom.session import fresh_dir
 from riskloom.sources.schemas import HEALTH_FEATURES
@@ -170,3 +170,51 @@ def fm_ratings_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
     pred = model.transform(vec.where("split = 'test'")).withColumn("prediction", F.col("prediction") + F.lit(mean))
     return metrics.rmse(pred, "rating", "prediction").select(F.col("rmse").alias("test_rmse"),
                                                             F.col("n").alias("n_test"))
+
+
+def rating_examples(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Like/dislike examples of the ratings as long-form one-hot entries and labels.
+
+    An example is a distinct (rater, item, time, rating) row, exact repeats
+    counted once; its label is 1 for a rating of 4 or 5.  Entries put the
+    rater and the item in the shared one-hot space fitted on base ratings;
+    ids unseen there contribute no entry.  Returns ``(entries, labels)`` with
+    ``id`` a struct key, ``labels`` carrying the split.
+    """
+    r = inputs.user_ratings(spark, base_dir).distinct()
+    enc = encode.encode_with_vocabulary(r, stored_vocabulary(spark, base_dir), RATING_FIELDS)
+    keyed = enc.withColumn("id", F.struct("user_id", "item_id", "ts", "rating"))
+    labels = keyed.select("id", "split", (F.col("rating") >= 4).cast("int").alias("label"))
+    entries = keyed.select("id", "split", F.explode(F.array("user_id_index", "item_id_index")).alias("index")).where(
+        F.col("index").isNotNull()).select("id", "split", "index", F.lit(1.0).alias("value"))
+    return entries, labels
+
+
+def fm_ftrl_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Like/dislike FM on one-hot raters and items trained by FTRL with L1/L2; quality and sparsity.
+
+    One row: train and test log loss, test accuracy and AUC, and how many
+    linear weights and factor entries the L1 term set to exactly zero.
+    Test examples whose rater and item are both unseen get the bias alone.
+    """
+    entries, labels = rating_examples(spark, base_dir)
+    entries, labels = entries.cache(), labels.cache()
+    train_e = entries.where("split = 'base'").select("id", "index", "value")
+    train_l = labels.where("split = 'base'").select("id", "label")
+    model = ftrl.fit(train_e, train_l, ftrl.FtrlParams(factors=4, alpha=0.1, l1=1.0, l2=1.0, steps=10,
+                                                        seed=SEED))
+    scores = model.score(entries.select("id", "index", "value"))
+    bias_p = 1 / (1 + F.exp(-F.lit(model.bias)))
+    scored = labels.join(scores, "id", "left").withColumn(
+        "probability", F.coalesce(F.col("probability"), bias_p))
+    p = F.least(F.greatest(F.col("probability"), F.lit(1e-15)), F.lit(1 - 1e-15))
+    loss = metrics.binary_log_loss_term(p, F.col("label"))
+    hit = ((F.col("probability") >= 0.5).cast("int") == F.col("label")).cast("double")
+    quality = scored.agg(
+        F.avg(F.when(F.col("split") == "base", loss)).alias("train_log_loss"),
+        F.avg(F.when(F.col("split") == "test", loss)).alias("test_log_loss"),
+        F.avg(F.when(F.col("split") == "test", hit)).alias("test_accuracy"),
+        F.count(F.when(F.col("split") == "test", 1)).alias("n_test"))
+    auc = metrics.roc_auc(scored.where("split = 'test'"), "probability", "label").select(
+        F.col("auc").alias("test_auc"))
+    return quality.crossJoin(auc).crossJoin(ftrl.sparsity(model))

@@ -13,24 +13,51 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from riskloom.functions.scalars import hour_of_day
-from riskloom.functions.stats import count_stats, shape_stats, summary_stats
+from riskloom.functions.stats import shape_stats, summary_stats
 from riskloom.operators.ordered import running_totals
 
 # The eleven statistics of an amount column, in output order.
 AMOUNT_STATS = ("count", "nun", "max", "min", "mean", "sum", "std", "skew", "kur", "median", "modz")
 
 
+def _distinct_text(df: DataFrame, c: str):
+    """Column ``c`` as text that is equal exactly when the values group together.
+
+    Floating zeros of either sign are one value when grouped, so they are
+    written alike; every other value keeps a distinct text form.
+    """
+    x = F.col(c)
+    if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
+        x = F.when(x == 0, F.lit(0.0)).otherwise(x)
+    return x.cast("string")
+
+
 def cardinality_features(df: DataFrame, key: str, columns: Sequence[str], prefix: str) -> DataFrame:
     """``<prefix><c>_count`` and ``<prefix><c>_nun`` for each column, one row per key.
 
-    Distinct counts are planned by Catalyst as a two-level aggregation on
-    ``(key, value)``, which spreads a hot key over many tasks.
+    Rows are unpivoted to ``(key, column, value)`` and counted per triple with
+    map-side combining, so repeats collapse before the shuffle and a hot key's
+    values spread over tasks by value.  A second aggregation per
+    ``(key, column)`` and a pivot back to one row per key follow, both on
+    already reduced rows.  This avoids the row expansion of one distinct
+    aggregate per column in a single ``agg``.  A marker entry per row keeps keys
+    whose values are all null.
     """
-    aggs = [a for c in columns for a in count_stats(c, f"{prefix}{c}")]
-    return df.groupBy(key).agg(*aggs)
+    cols = list(columns)
+    entries = [F.struct(F.lit(i).alias("i"), _distinct_text(df, c).alias("v")) for i, c in enumerate(cols)]
+    entries.append(F.struct(F.lit(-1).alias("i"), F.lit("").alias("v")))
+    long = df.select(key, F.inline(F.array(*entries))).where(F.col("v").isNotNull())
+    pairs = long.groupBy(key, "i", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    wide = pairs.groupBy(key).pivot("i", list(range(-1, len(cols)))).agg(
+        F.sum("cnt").alias("count"), F.count(F.lit(1)).alias("nun"))
+    out = [F.col(key)]
+    for i, c in enumerate(cols):
+        out += [F.coalesce(F.col(f"{i}_count"), F.lit(0)).cast("long").alias(f"{prefix}{c}_count"),
+                F.coalesce(F.col(f"{i}_nun"), F.lit(0)).cast("long").alias(f"{prefix}{c}_nun")]
+    return wide.select(*out)
 
 
 def value_count_table(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -119,17 +146,27 @@ def auto_features(df: DataFrame, key: str, prefix: str, exclude: Sequence[str] =
 
     Every column but the key and ``exclude`` gets a count and a distinct count;
     numeric columns (when ``numeric_stats``) also get max, min, sum, mean and
-    sample std.  All in one aggregation.
+    sample std.  Counts come from ``cardinality_features``; the numeric
+    statistics are one fused aggregation joined to them on the key.
     """
+    fields = [f for f in df.schema.fields if f.name != key and f.name not in exclude]
+    names = [f.name for f in fields]
+    counts = cardinality_features(df, key, names, prefix)
+    numeric = [f.name for f in fields if numeric_stats and isinstance(f.dataType, NumericType)
+               and not isinstance(f.dataType, StringType)]
+    order = []
     aggs = []
-    for f in df.schema.fields:
-        if f.name == key or f.name in exclude:
-            continue
-        aggs.extend(count_stats(f.name, f"{prefix}{f.name}"))
-        if numeric_stats and isinstance(f.dataType, NumericType) and not isinstance(f.dataType, StringType):
-            s = summary_stats(f.name, f"{prefix}{f.name}")
-            aggs.extend([s[0], s[1], s[3], s[2], s[4]])
-    return df.groupBy(key).agg(*aggs)
+    for c in names:
+        order += [f"{prefix}{c}_count", f"{prefix}{c}_nun"]
+        if c in numeric:
+            s = summary_stats(c, f"{prefix}{c}")
+            picked = [s[0], s[1], s[3], s[2], s[4]]
+            aggs.extend(picked)
+            order += [f"{prefix}{c}_{stat}" for stat in ("max", "min", "sum", "mean", "std")]
+    if not aggs:
+        return counts
+    stats = df.groupBy(key).agg(*aggs)
+    return counts.join(stats, key).select(key, *order)
 
 
 def activity_sequences(df: DataFrame, key: str = "uid", day: str = "day", time: str = "time") -> DataFrame:

@@ -93,13 +93,14 @@ def risk_feature_table_null_aware(spark: SparkSession, base_dir: str) -> DataFra
         cats = [c for c in df.columns if c not in NULL_AWARE_EXCLUDED and c not in nulls]
         nums = [c for c in ("trans_amt", "bal") if c in df.columns] + nulls
         aggs = [F.count(F.lit(1)).alias(f"{prefix}uid_count")]
-        for c in cats:
-            aggs += [F.count(c).alias(f"{prefix}{c}_count"), F.count_distinct(c).alias(f"{prefix}{c}_nun")]
+        order = [f"{prefix}uid_count"] + [f"{prefix}{c}_{s}" for c in cats for s in ("count", "nun")]
         for c in nums:
             aggs += [F.max(c).alias(f"{prefix}{c}_max"), F.min(c).alias(f"{prefix}{c}_min"),
                      F.sum(c).alias(f"{prefix}{c}_sum"), F.avg(c).alias(f"{prefix}{c}_mean"),
                      F.stddev_samp(c).alias(f"{prefix}{c}_std")]
-        feats.append(df.groupBy("uid").agg(*aggs))
+            order += [f"{prefix}{c}_{s}" for s in ("max", "min", "sum", "mean", "std")]
+        counts = agg.cardinality_features(df, "uid", cats, prefix)
+        feats.append(df.groupBy("uid").agg(*aggs).join(counts, "uid").select("uid", *order))
     tags, template = _spines(spark, base_dir)
     spine = tags.unionByName(template)
     return spine.join(feats[0], "uid", "left").join(feats[1], "uid", "left")

@@ -8,11 +8,22 @@ result in SQL over the tables as views; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.operators import aggregates as agg
 from riskloom.operators import clean, joins, profile
 from riskloom.plans import inputs
+from riskloom.sources.schemas import OPERATIONS, TRANSACTIONS
+
+
+def _missing_sql(field) -> str:
+    """SQL test that a value is missing: NULL, or NaN for floating columns."""
+    if field.dataType.simpleString() == "double":
+        return f"({field.name} IS NULL OR isnan({field.name}))"
+    return f"({field.name} IS NULL)"
+
+
+def _share_sql(field, split: str) -> str:
+    return (f"avg(CASE WHEN split = '{split}' THEN CASE WHEN {_missing_sql(field)} THEN 1.0 ELSE 0.0 END END)")
 
 
 def column_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,12 +34,27 @@ def column_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     })
 
 
+_LOGS = (("operations", OPERATIONS), ("transactions", TRANSACTIONS))
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+    f"{_share_sql(f, 'train')} AS null_share_train, {_share_sql(f, 'score')} AS null_share_score, "
+    f"{str(f.name in OPERATIONS.names and f.name in TRANSACTIONS.names).upper()} AS in_both FROM {t}"
+    for t, schema in _LOGS for f in schema.fields)
+
+
 def drop_sparse_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which log columns the train split marks too sparse (null share >= 0.5)."""
     return profile.sparse_columns(inputs.operations(spark, base_dir), "operations").unionByName(
         profile.sparse_columns(inputs.transactions(spark, base_dir), "transactions"))
 
 
+DROP_SPARSE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, {_share_sql(f, 'train')} AS train_null_share, "
+    f"{_share_sql(f, 'train')} >= 0.5 AS dropped FROM {t}"
+    for t, schema in _LOGS for f in schema.fields if f.name != "uid")
+
+
 def tag_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, share and rank of each label value."""
     return profile.value_shares(inputs.tags(spark, base_dir), "tag")
@@ -58,11 +84,29 @@ def row_null_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.row_null_stats(ops, "op_").select("uid", "day", "time", "op_row_null", "op_lv_row_null")
 
 
+_ROW_NULLS_SQL = " + ".join(f"CAST({_missing_sql(f)} AS INTEGER)" for f in OPERATIONS.fields)
+
+ROW_NULL_STATS_SQL = (
+    f"SELECT uid, day, time, CAST({_ROW_NULLS_SQL} AS INTEGER) AS op_row_null, "
+    f"({_ROW_NULLS_SQL}) / {len(OPERATIONS.fields)}.0 AS op_lv_row_null FROM operations")
+
+
 def fill_missing(spark: SparkSession, base_dir: str) -> DataFrame:
     """The transaction log with every null or NaN replaced by -1 (text '-1')."""
     return clean.fill_missing(inputs.transactions(spark, base_dir))
 
 
+def _filled_sql(field) -> str:
+    if field.dataType.simpleString() == "double":
+        return f"CASE WHEN {_missing_sql(field)} THEN -1.0 ELSE {field.name} END AS {field.name}"
+    if field.dataType.simpleString() == "string":
+        return f"coalesce({field.name}, '-1') AS {field.name}"
+    return f"coalesce({field.name}, -1) AS {field.name}"
+
+
+FILL_MISSING_SQL = "SELECT " + ", ".join(_filled_sql(f) for f in TRANSACTIONS.fields) + " FROM transactions"
+
+
 def distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every account in either log and which logs it appears in."""
     return clean.distinct_keys({

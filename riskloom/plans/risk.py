@@ -161,7 +161,13 @@ def prepare(table: DataFrame, fill: bool = True) -> Prepared:
     return Prepared(t.where("spine = 'tags'"), t.where("spine = 'template'"), feats)
 
 
+# Shrinkage per tree.  Every tree is at least one Spark job, so the rate is set
+# for tens of trees per model rather than thousands.
+STEP_SIZE = 0.3
+
+
 def _params(**kw) -> boosting.TreeParams:
+    kw.setdefault("step_size", STEP_SIZE)
     return boosting.TreeParams(seed=SEED, **kw)
 
 
@@ -233,7 +239,8 @@ def risk_scores_null_aware(spark: SparkSession, base_dir: str) -> DataFrame:
                           boosting.probability(fit.compiled.margin(fit.best_iteration)).alias("probability"))
     wtpr = metrics.weighted_tpr(metrics.roc_points(scored, "probability", "label")).first()["weighted_tpr"]
     log.info("holdout weighted TPR %s, AUC %s at %d trees", wtpr, fit.best_value, fit.best_iteration)
-    refit = boosting.fit_trees(boosting.assemble(p.labelled, p.features), "tag", fit.best_iteration, tree)
+    refit = boosting.fit_trees(boosting.sized(boosting.assemble(p.labelled, p.features)), "tag", fit.best_iteration,
+                               tree)
     compiled = boosting.compile_trees(refit, p.features)
     imp = boosting.split_importance(compiled, p.features)
     log.info("top features %s", [r["feature"] for r in imp.orderBy(F.desc("split_count")).limit(10).collect()])
@@ -251,7 +258,8 @@ def gbt_fit_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     hold = splits.holdout_split(p.labelled.select("uid"), "uid", 0.1, SEED)
     data = p.labelled.join(hold, "uid")
     n = 60
-    model = boosting.fit_trees(boosting.assemble(data.where("NOT is_holdout"), p.features), "tag", n, _params())
+    model = boosting.fit_trees(boosting.sized(boosting.assemble(data.where("NOT is_holdout"), p.features)), "tag", n,
+                               _params())
     compiled = boosting.compile_trees(model, p.features)
     return data.where("is_holdout").select("uid", boosting.probability(compiled.margin(n)).alias("probability"))
 
@@ -261,7 +269,8 @@ def gbt_early_stop_refit(spark: SparkSession, base_dir: str) -> DataFrame:
     p = prepare(risk_feature_table_auto(spark, base_dir))
     tree = _params(patience=50)
     data, train, valid, fit = _holdout_fit(p, tree)
-    refit = boosting.fit_trees(boosting.assemble(p.labelled, p.features), "tag", fit.best_iteration, tree)
+    refit = boosting.fit_trees(boosting.sized(boosting.assemble(p.labelled, p.features)), "tag", fit.best_iteration,
+                               tree)
     compiled = boosting.compile_trees(refit, p.features)
     n_scored = p.template.select(boosting.probability(compiled.margin(fit.best_iteration))).count()
     log.info("refit on all labelled accounts; %d template accounts scored", n_scored)
@@ -299,8 +308,8 @@ def tree_size_grid_search(spark: SparkSession, base_dir: str, depths=(4, 5, 6),
     for depth in depths:
         aucs = []
         for fold in range(5):
-            model = boosting.fit_trees(boosting.assemble(data.where(F.col("fold") != fold), p.features), "tag",
-                                       n_trees, _params(max_depth=depth))
+            train = boosting.sized(boosting.assemble(data.where(F.col("fold") != fold), p.features))
+            model = boosting.fit_trees(train, "tag", n_trees, _params(max_depth=depth))
             compiled = boosting.compile_trees(model, p.features)
             valid = data.where(F.col("fold") == fold).select(
                 "tag", boosting.probability(compiled.margin(n_trees)).alias("probability"))

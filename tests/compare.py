@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["operations", "transactions", "tags", "score_template", "user_ratings", "health_records"]
@@ -38,11 +39,18 @@ def _norm(v):
     return v
 
 
+def _cell(x):
+    if isinstance(x, np.ndarray):
+        x = x.tolist()
+    if isinstance(x, (list, tuple)):
+        return _norm(x)
+    return None if pd.isna(x) else _norm(x)
+
+
 def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
     out = []
     for rec in df[list(columns)].itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and pd.isna(x)) else x)
-                         if not isinstance(x, (list, tuple)) else _norm(x) for x in rec))
+        out.append(tuple(_cell(x) for x in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import minhash, packing, token_files
+from riskloom.llm import decontaminate, minhash, packing, quality, token_files, toxicity
 from riskloom.llm.tables import read_columns
 from riskloom.llm.token_ids import read_definition
 
@@ -22,6 +22,31 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return minhash.near_duplicates(docs, shingle_words=2, similarity=0.8)
 
 
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of all documents, learned from two thirds of the labelled ones."""
+    docs = read_columns(spark, base_dir, "documents", "doc_id", "text")
+    labels = read_columns(spark, base_dir, "labels", "doc_id", "toxic")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of all documents, learned from them without labels."""
+    docs = read_columns(spark, base_dir, "documents", "doc_id", "text")
+    return quality.score_quality(docs, quality.fit_quality(docs)).withColumn("good", F.col("score") >= 0.5)
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document's text is benchmark text, and of which items."""
+    found = decontaminate.benchmark_hits(read_columns(spark, base_dir, "documents", "doc_id", "text"),
+                                         read_columns(spark, base_dir, "benchmark", "item_id", "text"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+                        (20 * F.col("n_hit") >= F.greatest(F.col("n_words"), F.lit(1))).alias("contaminated"))
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 4096 tokens."""
     docs = read_columns(spark, base_dir, "documents", "doc_id", "text")

@@ -66,7 +66,7 @@ class WordHasher:
 
     def __init__(self, alphabet: np.ndarray):
         self._is_word = alphabet
-        self._runs = RunHasher(True, alphabet)
+        self.hash_runs = RunHasher(True, alphabet).hash
 
     def starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Byte positions where words start; no word spans two texts."""
@@ -83,7 +83,7 @@ class WordHasher:
         ``bounds`` holds the byte position where each text starts, and the end.
         """
         starts = self.starts(data, bounds)
-        return self._runs.hash(data, starts), np.searchsorted(starts, bounds)
+        return self.hash_runs(data, starts), np.searchsorted(starts, bounds)
 
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The word hashes of every text in order; a null text has no words."""

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.clusters import candidate_clusters, comparison_blocks, spread
 from riskloom.llm.components import connected_components
 from riskloom.llm.tables import written
 from riskloom.llm.words import BLANK_SEPARATED, WordHasher, distinct, mix, word_shingles
@@ -102,79 +103,6 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>")
 
 
-def spread(links, count: int) -> Iterator[tuple[int, int]]:
-    """A tree over each set of connected items; ``links(i, others)`` says which of ``others`` link to ``i``.
-
-    Each item is compared only with those not reached yet.
-    """
-    left = np.arange(count)
-    while len(left):
-        queue, left = [left[0]], left[1:]
-        while queue and len(left):
-            item = queue.pop()
-            found = links(item, left)
-            for other in left[found].tolist():
-                yield item, other
-                queue.append(other)
-            left = left[~found]
-
-
-def _candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
-    """Edges (a, b) that connect all classes that share a band and may be similar enough.
-
-    Rows are sorted by band key and class, so a very common key is spread over
-    tasks.  The part of a key that a batch holds is connected by estimated
-    similarity; where a key may go on in the next batch, all of its part is.
-    """
-    least = lowest_estimate(similarity)
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, last_id = None, None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            key, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            signature = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint64).reshape(len(key), -1)
-            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            ends = np.append(starts[1:], len(key))
-            a, b, shared = [], [], []
-            if last_key is not None and last_key == key[0]:
-                a.append(last_id)
-                b.append(node[0])
-            elif last_key is not None:
-                shared.append((last_key, last_id))
-            for first, end in {(0, int(ends[0])), (int(starts[-1]), len(key))}:
-                a += node[first:end - 1].tolist()
-                b += node[first + 1:end].tolist()
-            if last_key is None:
-                shared.append((key[0], node[0]))
-            for first, end in zip(starts[1:-1].tolist(), ends[1:-1].tolist()):
-                if end - first > 1:
-                    some, of = signature[first:end], node[first:end]
-                    for i, j in spread(lambda i, others: estimated_similarity(some[i], some[others]) >= least,
-                                       end - first):
-                        a.append(of[i])
-                        b.append(of[j])
-            last_key, last_id = key[-1], node[-1]
-            yield _edge_batch(a, b, shared)
-        if last_key is not None:
-            yield _edge_batch([], [], [(last_key, last_id)])
-
-    rows = classes.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node"), "signature")
-    found = written(rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
-                    .mapInArrow(link, "a long, b long, key long"), "near-candidates")
-    ends = found.where("key is not null")  # at most a few rows of each task
-    return (found.where("key is null").select("a", "b")
-            .union(ends.join(ends.groupBy("key").agg(F.min("a").alias("first")), "key").select("a", "first")))
-
-
-def _edge_batch(a: list, b: list, shared: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([*a, *(n for _, n in shared)], pa.int64()),
-                            pa.array([*b, *(None for _ in shared)], pa.int64()),
-                            pa.array([*(None for _ in a), *(k for k, _ in shared)], pa.int64())],
-                           names=["a", "b", "key"])
-
-
 def _compare(similarity: float):
     """Exact links within one block of documents, as a tree over each connected set."""
     part, whole = round(similarity * 10_000), 10_000
@@ -237,17 +165,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     classes = written(found.where("set_key is not null").groupBy("set_key")
                       .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "near-classes")
     firsts = found.join(classes.select(F.col("first_id").alias("doc_id"), "set_key"), ["doc_id", "set_key"])
-    clusters = written(connected_components(_candidate_links(firsts, similarity)), "near-clusters")
-
-    members = clusters.join(found.select(F.col("doc_id").alias("node"), "n_shingles").distinct(), "node")
-    parts = members.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("node"), "parts").cast("int")
-    blocks = members.join(parts, "component").select("node", "component", F.when(F.col("parts") == 1, F.array(
-        F.struct(F.lit(0).alias("low"), F.lit(0).alias("high")))).otherwise(
-            F.transform(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), own),
-                        lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-        ).alias("blocks"))
+    least = lowest_estimate(similarity)
+    clusters = candidate_clusters(firsts.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node"), "signature"),
+                                  lambda one, many: estimated_similarity(one, many) >= least)
+    sizes = found.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")).distinct()
+    blocks = comparison_blocks(clusters.join(sizes, "node"), BLOCK_SHINGLES, alone=False)
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     sets = _shingle_sets(blocks.join(texts, "node").select("node", "component", "blocks", "text"), shingle_words)
     links = (sets.select("node", "component", F.explode("blocks").alias("block"), "shingles")

@@ -7,9 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import decontaminate, minhash, packing, quality, token_files, toxicity
+from riskloom.llm import (
+    decontaminate, embeddings, licenses, minhash, packing, quality, token_counts, token_files, toxicity, url_rules,
+)
 from riskloom.llm.tables import read_columns
 from riskloom.llm.token_ids import read_definition
+from riskloom.llm.url_rules import Rule
+
+#: Which sites may be used.
+SITE_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
 
 
 def _tokenizer(name: str) -> str:
@@ -32,6 +43,12 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of all documents by greedy longest match."""
+    vocabulary = token_counts.vocabulary_bytes(_tokenizer("byte_bpe_50k.json"))
+    return token_counts.count_tokens(read_columns(spark, base_dir, "documents", "doc_id", "text"), vocabulary)
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of all documents, learned from them without labels."""
     docs = read_columns(spark, base_dir, "documents", "doc_id", "text")
@@ -47,6 +64,11 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
                         (20 * F.col("n_hit") >= F.greatest(F.col("n_words"), F.lit(1))).alias("contaminated"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group all vectors at a cosine of 0.9 or more."""
+    return embeddings.near_embeddings(read_columns(spark, base_dir, "embeddings", "vec_id", "embedding"), 0.9)
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 4096 tokens."""
     docs = read_columns(spark, base_dir, "documents", "doc_id", "text")
@@ -59,3 +81,13 @@ def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
     manifest = token_files.write_token_files(docs, _tokenizer("byte_bpe_50k.json"), 0)
     return token_files.read_token_files(spark, manifest).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page by its url and those of its aliases."""
+    return url_rules.judge_pages(read_columns(spark, base_dir, "pages", "page_id", "url", "html"), SITE_RULES)
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    return licenses.summarised(licenses.license_notices(read_columns(spark, base_dir, "documents", "doc_id", "text")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.session import fresh_dir
 from riskloom.sources.tables import table_path
@@ -22,3 +23,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows of one number each that are safe to send to every executor.
+MOST_SENT = 1_000_000
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is not in ``rejected``, with all columns; rows without a doc_id stay."""
+    ids = written(rejected.select("doc_id").distinct(), "rejected")
+    if ids.count() <= MOST_SENT:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)

@@ -45,7 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = _state(tree)
     while state[0]:
         least = tree.union(tree.select("b", "a")).groupBy("a").agg(F.min("b").alias("m"))
-        smaller = least.where("m < a").select(F.col("a").alias("b"), "m")  # a node without one keeps its neighbours
+        # A node without a smaller neighbour keeps its neighbours.  Written, so that the join can split a very common b.
+        smaller = written(least.where("m < a").select(F.col("a").alias("b"), "m"), "components")
         larger = (tree.join(smaller, "b", "left").select("a", F.coalesce("m", "b").alias("b")).distinct())
         larger = written(larger, "components")
         least = larger.groupBy("a").agg(F.min("b").alias("m"))

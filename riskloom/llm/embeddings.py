@@ -118,13 +118,17 @@ def _compare(cosine: float):
         for n in np.unique(size):  # vectors of different dimensions are not comparable
             at = np.flatnonzero(size == n)
             x = np.frombuffer(b"".join(group["vector"].iloc[at]), np.float64).reshape(len(at), -1)
-            linked = x @ x.T >= cosine
-            np.fill_diagonal(linked, False)
-            if low != high:
-                linked &= part[at][:, None] != part[at]
+            linked, links = np.empty((len(at), len(at)), bool), np.empty(len(at), np.int64)
+            for i in range(0, len(at), 256):
+                rows = slice(i, i + 256)
+                np.greater_equal(x[rows] @ x.T, cosine, out=linked[rows])
+                if low != high:
+                    linked[rows] &= part[at][rows, None] != part[at]
+                np.fill_diagonal(linked[rows, i:], False)
+                links[rows] = linked[rows] @ weight[at]
             tree = np.array(list(spread(lambda i, others: linked[i, others], len(at))), np.int64).reshape(-1, 2)
             out.append(pd.DataFrame({"a": node[at][tree[:, 0]], "b": node[at][tree[:, 1]], "n": 0}))
-            out.append(pd.DataFrame({"a": node[at], "b": None, "n": linked @ weight[at]}))
+            out.append(pd.DataFrame({"a": node[at], "b": None, "n": links}))
         return pd.concat(out).astype({"b": "Int64"})
 
     return compare

@@ -56,10 +56,12 @@ def _postings(spark: SparkSession, notices: tuple[Notice, ...]) -> DataFrame:
     for number, notice in enumerate(notices):
         wording, phrase = notice.wording.split(), notice.phrase.split()
         start = next(i for i in range(len(wording)) if wording[i:i + len(phrase)] == phrase)
-        rows += [(number, notice.label, i - start, word, start <= i < start + len(phrase), len(phrase),
-                  sum(w != "_" for w in wording)) for i, word in enumerate(wording) if word != "_"]
-    return spark.createDataFrame(
-        rows, "notice int, label string, place int, word string, required boolean, phrase_words int, all_words int")
+        rows += [F.struct(F.lit(number).alias("notice"), F.lit(notice.label).alias("label"), F.lit(i - start).alias("place"),
+                          F.lit(word).alias("word"), F.lit(start <= i < start + len(phrase)).alias("required"),
+                          F.lit(len(phrase)).alias("phrase_words"),
+                          F.lit(sum(w != "_" for w in wording)).alias("all_words"))
+                 for i, word in enumerate(wording) if word != "_"]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def license_notices(docs: DataFrame, named: tuple[Notice, ...] = NAMED,

@@ -179,9 +179,12 @@ def fit_quality(docs: DataFrame, most_sampled: int = 6_000) -> QualityModel:
     poor, _ = posteriors(patterns, counts)
     chosen = votes.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id")).limit(most_sampled)
     sample = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
-    rows = _pattern_shares(sample.select("votes", "text")).toPandas()
-    good = 1 - dict_lookup(patterns, poor, rows["votes"].to_numpy(np.int64))
-    shares = np.frombuffer(b"".join(rows["shares"]), np.float32).reshape(-1, 1 << PATTERN_BITS)
+    rows = _pattern_shares(sample.select("votes", "text")).toArrow()
+    good = 1 - dict_lookup(patterns, poor, rows["votes"].to_numpy())
+    shares = np.empty((len(rows), 1 << PATTERN_BITS), np.float32)
+    for i, share in enumerate(rows["shares"]):
+        shares[i] = np.frombuffer(share.as_buffer(), np.float32)
+    del rows
     return QualityModel(*_linear_fit(shares, good))
 
 
@@ -191,12 +194,13 @@ def dict_lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.
 
 
 def _linear_fit(x: np.ndarray, y: np.ndarray, turns: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic weights for soft labels, by gradient steps with momentum on scaled columns."""
-    scale = (1 / (x.std(axis=0) + 1e-3)).astype(np.float32)
+    """Logistic weights for soft labels, by gradient steps with momentum on columns of ``x``, which it scales."""
     centre = x.mean(axis=0)
-    x = (x - centre) * scale
+    x -= centre
+    scale = (1 / (np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)) + 1e-3)).astype(np.float32)
+    x *= scale
     weight, speed, intercept = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32), 0.0
-    rate = np.float32(1 / (0.25 * (x ** 2).sum(axis=1).mean() + 1))
+    rate = np.float32(1 / (0.25 * np.einsum("ij,ij->", x, x) / len(x) + 1))
     for _ in range(turns):
         error = (1 / (1 + np.exp(-np.clip(x @ weight + intercept, -30, 30))) - y).astype(np.float32)
         speed = np.float32(0.9) * speed - rate * (x.T @ error / np.float32(len(x)) + np.float32(1e-4) * weight)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.tables import written
 from riskloom.llm.words import ALPHANUMERIC, WordHasher, byte_chunks, mix
 
 WORD_BITS, STEM_BITS, STEM_BYTES = 20, 16, 4
@@ -118,8 +119,8 @@ def _counts(docs: DataFrame, labelled: bool) -> DataFrame:
 
 def _array(counts: DataFrame, width: int) -> np.ndarray:
     """Collect counts of a fixed number of buckets."""
-    rows, out = counts.toPandas(), np.zeros((2, width))
-    out[rows["toxic"], rows["bucket"]] = rows["n"]
+    rows, out = counts.toArrow(), np.zeros((2, width))
+    out[rows["toxic"].to_numpy(), rows["bucket"].to_numpy()] = rows["n"].to_numpy()
     return out
 
 
@@ -148,11 +149,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 50_000
 
 def _calibrate(sample: DataFrame, model: ToxicityModel) -> ToxicityModel:
     """Fit the extreme-value law on non-toxic texts and the probability on both kinds."""
-    rows = _scan(sample, model, "toxic").select("toxic", "n_tokens", "strengths", "scores").toPandas()
+    rows = written(_scan(sample, model, "toxic").select("toxic", "n_tokens", "strengths", "scores"), "segments")
+    histogram = np.zeros(_BINS)
+    for row in (rows.where("toxic = 0").select(F.posexplode("scores").alias("bin", "n")).groupBy("bin")
+                .agg(F.sum("n").alias("n")).collect()):
+        histogram[row["bin"]] = row["n"]
+    rows = rows.select("toxic", "n_tokens", "strengths").toArrow().to_pandas()
     clean = rows[rows["toxic"] == 0]
     if not len(clean) or len(clean) == len(rows):
         return model._replace(slope=0.0, intercept=-20.0 if len(clean) else 0.0)  # one kind of label tells nothing
-    histogram = np.sum(np.stack(clean["scores"].to_list()), axis=0).astype(float)
     share, value = histogram / histogram.sum(), (np.arange(_BINS) - _ZERO) / _PER_UNIT
     low, high = 1e-3, 20.0
     for _ in range(60):  # the positive root of E[exp(decay * score)] = 1

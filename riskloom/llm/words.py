@@ -163,7 +163,7 @@ class HashIndex:
         if 2 * (self._size + len(keys)) > len(self._slots):
             used = self._slots >= 0
             old = self._keys[used][np.argsort(self._slots[used])]
-            self._clear(int(4 * (len(old) + len(keys))).bit_length())
+            self._clear((2 * (len(old) + len(keys))).bit_length())
             keys = np.concatenate([old, keys])
         number = np.arange(self._size, self._size + len(keys), dtype=np.int32)
         self._size += len(keys)

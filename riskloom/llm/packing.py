@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.tables import written
-from riskloom.llm.token_ids import encoder
+from riskloom.llm.token_ids import TextEncoder
 
 #: Most pieces that one task numbers at a time, on average.
 SHARD_ROWS = 500_000
@@ -37,7 +37,7 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -
     shared = spark.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts = encoder(shared.value).texts
+        encode_texts = TextEncoder(shared.value).texts
         for batch in batches:
             rows, size = [], 0
             for doc_id, ids in zip(batch.column(0).to_pylist(), encode_texts(batch.column(1))):

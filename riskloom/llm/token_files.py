@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.tables import written
-from riskloom.llm.token_ids import encoder
+from riskloom.llm.token_ids import TextEncoder
 from riskloom.session import fresh_dir
 
 _HEAD, _CRC, _ID = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<q")
@@ -99,7 +99,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, path: str |
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
-        texts = encoder(shared.value)
+        texts = TextEncoder(shared.value)
         width = 2 if max(texts.largest_id, end_id) < 1 << 16 else 4
         store, root = FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)

@@ -2,8 +2,7 @@
 
 A text is cut where words and punctuation marks start.  Neither byte-level nor
 word-level BPE merges across such a place, so the ids of a text are the ids of
-its cuts in a row.  Web text repeats its words, and a worker
-keeps the ids of those it has seen.
+its cuts in a row.  Text repeats its words, and a task keeps the ids of those it has seen.
 """
 
 from __future__ import annotations
@@ -153,18 +152,6 @@ class TextEncoder:
                 yield ids[a:b]
 
 
-_ENCODERS: dict[int, TextEncoder] = {}
-
-
-def encoder(definition: str) -> TextEncoder:
-    """The encoder of a tokenizer file's content, kept by the worker process across tasks."""
-    key = hash(definition)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = TextEncoder(definition)
-    return _ENCODERS[key]
-
-
 def read_definition(path: str) -> str:
     """Read a tokenizer file on the driver; tasks get its content, not the path."""
     with open(path, encoding="utf-8") as file:

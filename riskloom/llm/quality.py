@@ -59,7 +59,7 @@ PADDING = 200
 
 
 def measures(data: np.ndarray, ends: np.ndarray, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
-    """The value of every heuristic for every text (a row each), and the texts' words."""
+    """The values of all heuristics, in their order, for every text (a row each), and the texts' words."""
     words, bounds = hasher.chunk(data, ends)
     starts = hasher.starts(data, ends)
     per_text = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask)])[ends])
@@ -75,8 +75,8 @@ def measures(data: np.ndarray, ends: np.ndarray, hasher: WordHasher) -> tuple[np
     w, c = np.maximum(n_words, 1), np.maximum(n_bytes, 1)
     return np.column_stack([
         per_text(_SYMBOL[data]) / c, per_text(data == 0x21) / w,
-        per_text(_CAPITAL[data]) / np.maximum(per_text(_ASCII_LETTER[data]), 1), per_words(same) / w,
-        1 - different / w, per_words(bare) / w, per_text(_MARK[data]) / w]), n_words
+        per_text(_CAPITAL[data]) / np.maximum(per_text(_ASCII_LETTER[data]), 1), per_words(bare) / w,
+        per_text(_MARK[data]) / w, per_words(same) / w, 1 - different / w]), n_words
 
 
 def votes_of(values: np.ndarray, n_words: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import FMClassificationModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import binarize_label
@@ -175,15 +175,16 @@ def fm_ratings_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
 def rating_examples(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Like/dislike examples of the ratings as long-form one-hot entries and labels.
 
-    An example is a distinct (rater, item, time, rating) row, exact repeats
-    counted once; its label is 1 for a rating of 4 or 5.  Entries put the
+    Every row is an example, repeats included; its label is 1 for a rating of 4 or 5.  Entries put the
     rater and the item in the shared one-hot space fitted on base ratings;
     ids unseen there contribute no entry.  Returns ``(entries, labels)`` with
     ``id`` a struct key, ``labels`` carrying the split.
     """
-    r = inputs.user_ratings(spark, base_dir).distinct()
+    row = ["user_id", "item_id", "ts", "rating", "split"]
+    r = inputs.user_ratings(spark, base_dir).withColumn(
+        "repeat", F.row_number().over(Window.partitionBy(*row).orderBy("ts")))
     enc = encode.encode_with_vocabulary(r, stored_vocabulary(spark, base_dir), RATING_FIELDS)
-    keyed = enc.withColumn("id", F.struct("user_id", "item_id", "ts", "rating"))
+    keyed = enc.withColumn("id", F.struct(*row, "repeat"))
     labels = keyed.select("id", "split", (F.col("rating") >= 4).cast("int").alias("label"))
     entries = keyed.select("id", "split", F.explode(F.array("user_id_index", "item_id_index")).alias("index")).where(
         F.col("index").isNotNull()).select("id", "split", "index", F.lit(1.0).alias("value"))

@@ -7,13 +7,18 @@ result in SQL over the tables as views; the tests compare the two.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import aggregates as agg
 from riskloom.operators import clean, joins, profile
 from riskloom.plans import inputs
+from riskloom.session import fresh_dir
 from riskloom.sources.schemas import OPERATIONS, TRANSACTIONS
 
+log = logging.getLogger(__name__)
+
 
 def _missing_sql(field) -> str:
     """SQL test that a value is missing: NULL, or NaN for floating columns."""
@@ -43,10 +48,19 @@ COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     for t, schema in _LOGS for f in schema.fields)
 
 
-def drop_sparse_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Which log columns the train split marks too sparse (null share >= 0.5)."""
-    return profile.sparse_columns(inputs.operations(spark, base_dir), "operations").unionByName(
-        profile.sparse_columns(inputs.transactions(spark, base_dir), "transactions"))
+def drop_sparse_columns(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Which log columns the train split marks too sparse (null share >= 0.5).
+
+    Both logs are written without those columns, as ``operations`` and
+    ``transactions`` below ``folder`` (default: a new one, named in the log).
+    """
+    folder, decided = folder or fresh_dir(spark, "dense-logs"), []
+    for name, table in (("operations", inputs.operations(spark, base_dir)),
+                        ("transactions", inputs.transactions(spark, base_dir))):
+        decided.append(profile.sparse_columns(table, name).cache())
+        profile.drop_marked_columns(table, decided[-1]).write.parquet(f"{folder}/{name}.parquet")
+    log.warning("logs without sparse columns written to %s", folder)
+    return decided[0].unionByName(decided[1])
 
 
 DROP_SPARSE_COLUMNS_SQL = "\nUNION ALL\n".join(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.scalars import nan_to_null
 from riskloom.operators import aggregates as agg
 from riskloom.operators import boosting, clean, metrics, profile, splits, temporal
-from riskloom.plans import inputs
+from riskloom.plans import inputs, logs
 from riskloom.plans.behaviour import valid_events
 from riskloom.session import fresh_dir
 from riskloom.sources import sinks
@@ -198,6 +198,14 @@ def _score_file(spark: SparkSession, template_scores: DataFrame, base_dir: str,
     return spark.read.option("header", True).schema("uid long, tag double").csv(path)
 
 
+def _report(spark: SparkSession, name: str, table: DataFrame, folder: str | None = None) -> str:
+    """Write a table that a job reports besides its result; the log says where."""
+    path = f"{folder or fresh_dir(spark, 'reports')}/{name}"
+    table.write.parquet(path)
+    log.warning("%s written to %s", name, path)
+    return path
+
+
 CV_TREES = dict(patience=30, chunk=60)
 
 
@@ -216,8 +224,8 @@ def risk_scores_composite(spark: SparkSession, base_dir: str) -> DataFrame:
     cv = _cv(p, _params(**CV_TREES))
     wtpr, auc = _oof_metric(cv.oof, p.labelled)
     imp = boosting.mean_importance(cv.folds, p.features)
-    log.info("out-of-fold weighted TPR %s, AUC %s; top features %s", wtpr, auc,
-             [r["feature"] for r in imp.where("rank <= 10").orderBy("rank").collect()])
+    _report(spark, "risk_composite_importance", imp)
+    log.info("out-of-fold weighted TPR %s, AUC %s", wtpr, auc)
     return _score_file(spark, boosting.fold_average(p.template, cv.folds, "uid"), base_dir, wtpr,
                        "risk_composite")
 
@@ -239,11 +247,12 @@ def risk_scores_null_aware(spark: SparkSession, base_dir: str) -> DataFrame:
                           boosting.probability(fit.compiled.margin(fit.best_iteration)).alias("probability"))
     wtpr = metrics.weighted_tpr(metrics.roc_points(scored, "probability", "label")).first()["weighted_tpr"]
     log.info("holdout weighted TPR %s, AUC %s at %d trees", wtpr, fit.best_value, fit.best_iteration)
-    refit = boosting.fit_trees(boosting.sized(boosting.assemble(p.labelled, p.features)), "tag", fit.best_iteration,
-                               tree)
+    refit = boosting.fit_trees(boosting.sized(boosting.assemble(p.labelled, p.features), "uid", tree.partitions), "tag",
+                               fit.best_iteration, tree)
     compiled = boosting.compile_trees(refit, p.features)
     imp = boosting.split_importance(compiled, p.features)
-    log.info("top features %s", [r["feature"] for r in imp.orderBy(F.desc("split_count")).limit(10).collect()])
+    _report(spark, "risk_null_aware_importance", imp)
+    _report(spark, "risk_null_aware_null_shares", logs.column_null_profile(spark, base_dir))
     probs = p.template.select("uid", boosting.probability(compiled.margin(fit.best_iteration)).alias("probability"))
     return _score_file(spark, probs, base_dir, wtpr, "risk_null_aware")
 
@@ -252,29 +261,39 @@ def risk_scores_null_aware(spark: SparkSession, base_dir: str) -> DataFrame:
 # Boosted-tree building blocks on the auto features
 
 
-def gbt_fit_predict(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Holdout accounts' probabilities from trees fit on the other labelled accounts."""
+def gbt_fit_predict(spark: SparkSession, base_dir: str, n_trees: int = 60, folder: str | None = None) -> DataFrame:
+    """Holdout accounts' probabilities from ``n_trees`` trees fit on the other labelled accounts.
+
+    The fitted model is saved as ``model`` below ``folder`` (default: a new one, named in the log).
+    """
     p = prepare(risk_feature_table_auto(spark, base_dir))
     hold = splits.holdout_split(p.labelled.select("uid"), "uid", 0.1, SEED)
     data = p.labelled.join(hold, "uid")
-    n = 60
-    model = boosting.fit_trees(boosting.sized(boosting.assemble(data.where("NOT is_holdout"), p.features)), "tag", n,
-                               _params())
+    tree = _params()
+    rows = boosting.sized(boosting.assemble(data.where("NOT is_holdout"), p.features), "uid", tree.partitions)
+    model = boosting.fit_trees(rows, "tag", n_trees, tree)
+    path = f"{folder or fresh_dir(spark, 'gbt-fit')}/model"
+    model.write().save(path)
+    log.warning("model written to %s", path)
     compiled = boosting.compile_trees(model, p.features)
-    return data.where("is_holdout").select("uid", boosting.probability(compiled.margin(n)).alias("probability"))
+    return data.where("is_holdout").select("uid", boosting.probability(compiled.margin(n_trees)).alias("probability"))
+
 
+def gbt_early_stop_refit(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Tree count chosen by holdout AUC with patience 50, and that AUC.
 
-def gbt_early_stop_refit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tree count chosen by holdout AUC with patience 50, and that AUC."""
+    The model refitted on all labelled accounts scores the template; the scores
+    go to ``template_scores`` below ``folder`` (default: a new one, named in the log).
+    """
     p = prepare(risk_feature_table_auto(spark, base_dir))
     tree = _params(patience=50)
     data, train, valid, fit = _holdout_fit(p, tree)
-    refit = boosting.fit_trees(boosting.sized(boosting.assemble(p.labelled, p.features)), "tag", fit.best_iteration,
-                               tree)
+    refit = boosting.fit_trees(boosting.sized(boosting.assemble(p.labelled, p.features), "uid", tree.partitions), "tag",
+                               fit.best_iteration, tree)
     compiled = boosting.compile_trees(refit, p.features)
-    n_scored = p.template.select(boosting.probability(compiled.margin(fit.best_iteration))).count()
-    log.info("refit on all labelled accounts; %d template accounts scored", n_scored)
-    return spark.createDataFrame([(int(fit.best_iteration), float(fit.best_value))],
+    _report(spark, "template_scores", p.template.select(
+        "uid", boosting.probability(compiled.margin(fit.best_iteration)).alias("probability")), folder)
+    return spark.createDataFrame([(int(fit.best_iteration), fit.best_value)],
                                  "best_iteration int, holdout_auc double")
 
 
@@ -308,12 +327,16 @@ def tree_size_grid_search(spark: SparkSession, base_dir: str, depths=(4, 5, 6),
     for depth in depths:
         aucs = []
         for fold in range(5):
-            train = boosting.sized(boosting.assemble(data.where(F.col("fold") != fold), p.features))
-            model = boosting.fit_trees(train, "tag", n_trees, _params(max_depth=depth))
+            tree = _params(max_depth=depth)
+            train = boosting.sized(boosting.assemble(data.where(F.col("fold") != fold), p.features), "uid",
+                                   tree.partitions)
+            model = boosting.fit_trees(train, "tag", n_trees, tree)
+            train.unpersist()
             compiled = boosting.compile_trees(model, p.features)
             valid = data.where(F.col("fold") == fold).select(
                 "tag", boosting.probability(compiled.margin(n_trees)).alias("probability"))
             aucs.append(metrics.auc_value(valid, "probability", "tag"))
-        results.append((depth, sum(aucs) / len(aucs)))
-    best = max(results, key=lambda r: (r[1], -r[0]))[0]
+        aucs = [a for a in aucs if a is not None]  # a fold without both classes has none
+        results.append((depth, sum(aucs) / len(aucs) if aucs else None))
+    best = max(results, key=lambda r: (r[1] or 0.0, -r[0]))[0]
     return spark.createDataFrame([(d, a, d == best) for d, a in results], "depth int, mean_auc double, chosen boolean")

@@ -8,7 +8,7 @@ import uuid
 import pandas as pd
 
 from compare import assert_same
-from conftest import odd_dir
+from table_dirs import odd_dir
 from riskloom.plans import live
 from riskloom.sources.tables import read_table
 from riskloom.streaming import activity, upsert

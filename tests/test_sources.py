@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import odd_dir
+from table_dirs import odd_dir
 from riskloom.sources import ingest, sinks
 from riskloom.sources.schemas import OPERATIONS
 from riskloom.sources.tables import SchemaMismatch, check_schema, read_csv_table, read_labeled_csv, read_table

@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -
                     part = ids[start:start + capacity]
                     rows.append((doc_id, piece, start, len(part), part.tobytes()))
                 size += len(ids)
-                if size > 1_000_000:
+                if size > 250_000:
                     yield _piece_batch(rows)
                     rows, size = [], 0
             if rows:

@@ -141,7 +141,7 @@ def read_token_files(spark: SparkSession, manifest: DataFrame, folder: str | Non
                         rows.append((doc_id, start, len(ids), ids.tobytes()))
                         start += len(ids)
                         size += len(ids)
-                        if size > 1_000_000:
+                        if size > 250_000:
                             yield _token_batch(rows)
                             rows, size = [], 0
                 if rows:

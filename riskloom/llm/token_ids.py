@@ -8,6 +8,7 @@ its cuts in a row.  Text repeats its words, and a task keeps the ids of those it
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from unicodedata import is_normalized
 
 import numpy as np
@@ -49,8 +50,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._literal = Tokenizer.from_str(definition)
-        self._literal.encode_special_tokens = True
+        self._definition = definition
         self._separator = self._tokenizer.token_to_id(SEPARATOR)
         vocabulary = self._tokenizer.get_vocab()
         self.largest_id = max(vocabulary.values())
@@ -61,6 +61,15 @@ class TextEncoder:
         self._hasher = RunHasher(False)
         self._reset()
 
+    @cached_property
+    def _literal(self):
+        """For the rare runs that could hold a special token's string."""
+        from tokenizers import Tokenizer
+
+        literal = Tokenizer.from_str(self._definition)
+        literal.encode_special_tokens = True
+        return literal
+
     def _reset(self) -> None:
         self._index = HashIndex(16)
         self._starts, self._ids, self._used = np.zeros(1 << 16, np.int64), np.empty(1 << 18, np.int32), 0

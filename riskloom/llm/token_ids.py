@@ -7,6 +7,7 @@ its cuts in a row.  Text repeats its words, and a task keeps the ids of those it
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import cached_property
 from unicodedata import is_normalized
@@ -17,7 +18,7 @@ import pyarrow as pa
 from riskloom.llm.words import HashIndex, RunHasher, byte_chunks, distinct
 
 SEPARATOR = "<|endoftext|>"
-MAX_KEPT = 1_500_000
+MAX_KEPT = 400_000
 _ROW = 64
 _BLANK = np.array([b == 0x20 or 0x09 <= b <= 0x0D for b in range(256)])
 _LETTER = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
@@ -49,6 +50,8 @@ class TextEncoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        # Spark already runs a task on every core; more threads here would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._definition = definition
         self._separator = self._tokenizer.token_to_id(SEPARATOR)

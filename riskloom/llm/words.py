@@ -1,4 +1,4 @@
-"""Word and shingle hashes of whole texts, computed a few megabytes at a time with numpy.
+"""Word and shingle hashes of whole texts, computed a small part of a batch at a time with numpy.
 
 Texts are handled as UTF-8 bytes.  ASCII letters are lower-cased by the lookup
 table, and a word character is decided per byte: every byte of a non-ASCII
@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Anything but a space, tab, newline, vertical tab, form feed or carriage return.
 BLANK_SEPARATED = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
@@ -19,7 +20,8 @@ BLANK_SEPARATED = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(2
 ALPHANUMERIC = np.array([0x30 <= b <= 0x39 or 0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A or b >= 0x80
                          for b in range(256)])
 
-CHUNK_BYTES = 1 << 20
+#: Bytes that are worked on at a time, unless a single text is longer.
+CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C13 | 1
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -99,11 +101,15 @@ def byte_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
         for part in column.chunks:
             yield from byte_chunks(part, chunk_bytes)
         return
-    column = column.cast(pa.large_binary()).fill_null(b"")
+    column = column.cast(pa.large_binary())
     if len(column) == 0:
         return
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
+    if column.null_count and at[-1] - at[0] != (pc.sum(pc.binary_length(column)).as_py() or 0):
+        # Bytes hide behind nulls; only then is a copy of the column needed.
+        yield from byte_chunks(pa.array(column.to_pylist(), pa.large_binary()), chunk_bytes)
+        return
     raw = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
     i = 0
     while i < len(column):

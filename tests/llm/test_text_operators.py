@@ -13,10 +13,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from riskloom.llm import (
-    components, decontaminate, embeddings, licenses, minhash, packing, quality, token_counts, token_files, toxicity,
+    decontaminate, embeddings, licenses, minhash, packing, quality, token_counts, token_files, toxicity,
     url_rules,
 )
 from riskloom.llm.token_ids import TextEncoder, read_definition
+from riskloom.operators import components
 
 WORDS = [f"w{i}" for i in range(400)]
 TEXTS = "doc_id long, text string, score string, words string"  # the last two clash with columns of the operators

@@ -29,8 +29,9 @@ def drop_poor(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80% of its five-word shingles."""
-    if docs.groupBy("doc_id").count().where("count > 1").head(1):
-        docs = docs.dropDuplicates(["doc_id"])
+    named = docs.where("doc_id is not null")
+    if named.groupBy("doc_id").count().where("count > 1").head(1):  # rows that repeat an id with its text
+        docs = named.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
     return without(docs, minhash.near_duplicates(docs, shingle_words=5, similarity=0.8).where("not kept"))
 
 

@@ -19,12 +19,12 @@ from riskloom.llm.token_ids import read_definition
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that are toxic at a probability of 0.7 or more."""
     model = toxicity.fit_toxicity(docs, read_columns(spark, base_dir, "labels", "doc_id", "toxic"))
-    return without(docs, toxicity.score_toxicity(docs, model).where("score >= 0.7"))
+    return without(docs, lambda rows: toxicity.score_toxicity(rows, model).where("score >= 0.7"))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents whose text is more likely poor than good."""
-    return without(docs, quality.score_quality(docs, quality.fit_quality(docs)).where("score < 0.5"))
+    return without(docs, lambda rows: quality.score_quality(rows, quality.fit_quality(rows)).where("score < 0.5"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -32,13 +32,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     named = docs.where("doc_id is not null")
     if named.groupBy("doc_id").count().where("count > 1").head(1):  # rows that repeat an id with its text
         docs = named.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
-    return without(docs, minhash.near_duplicates(docs, shingle_words=5, similarity=0.8).where("not kept"))
+    return without(docs, lambda rows: minhash.near_duplicates(rows, shingle_words=5, similarity=0.8).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages cover 5% or more."""
     benchmark = read_columns(spark, base_dir, "benchmark", "item_id", "text")
-    return without(docs, decontaminate.benchmark_hits(docs, benchmark).where(decontaminate.is_contaminated(0.05)))
+    return without(docs, lambda rows: decontaminate.benchmark_hits(rows, benchmark).where(
+        decontaminate.is_contaminated(0.05)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from riskloom.llm.words import BLANK_SEPARATED, WordHasher, distinct, mix, word_
 BITS = 2
 BANDS, ROWS = 32, 5
 MINIMA = BANDS * ROWS
-#: A pair at the similarity asked for falls this many standard deviations of the estimate below it once in millions.
+#: The share of equal minima falls this many standard deviations below the similarity about once in a million pairs.
 SLACK = 5
 #: Shingles of the documents that one task compares at a time.
 BLOCK_SHINGLES = 1_000_000
@@ -72,9 +72,14 @@ def estimated_similarity(one: np.ndarray, many: np.ndarray) -> np.ndarray:
 
 
 def lowest_estimate(similarity: float) -> float:
+    """The least estimate of pairs at this similarity.
+
+    Low bits of unequal minima are not counted on to agree by chance: with a
+    handful of shingles they may never do.
+    """
+    equal = similarity - SLACK * float(np.sqrt(similarity * (1 - similarity) / MINIMA))
     chance = 0.5 ** BITS
-    equal = chance + (1 - chance) * similarity
-    return similarity - SLACK * float(np.sqrt(equal * (1 - equal) / MINIMA)) / (1 - chance)
+    return (equal - chance) / (1 - chance)
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:

@@ -80,6 +80,13 @@ def test_hidden_similarity_is_estimated_from_low_bits():
     assert abs(minhash.estimated_similarity(one, two[None])[0] - 800 / 1200) < 0.2
 
 
+def test_signatures_of_very_short_texts_pass_at_the_similarity_asked_for():
+    least = minhash.lowest_estimate(0.8)
+    for shingles in np.random.default_rng(6).integers(0, 1 << 63, (10_000, 5), np.uint64):
+        one, two = (minhash.packed_bits(minhash.minima(x)) for x in (shingles, shingles[:4]))
+        assert minhash.estimated_similarity(one, two[None])[0] >= least
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_the_tokenizer(name):
     texts = [*ODD, " ".join(words(1, 300)) + "\n\nEnd. ", "(a.b) .'s don't 3.5 1a"]

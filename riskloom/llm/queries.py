@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import (
-    decontaminate, embeddings, licenses, minhash, packing, quality, token_counts, token_files, toxicity, url_rules,
+    decontaminate, embeddings, licenses, line_labels, minhash, packing, phrases, quality, token_counts, token_files,
+    toxicity, url_rules,
 )
 from riskloom.llm.tables import read_columns
 from riskloom.llm.token_ids import read_definition
@@ -91,3 +92,18 @@ def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licences named or quoted in every document."""
     return licenses.summarised(licenses.license_notices(read_columns(spark, base_dir, "documents", "doc_id", "text")))
+
+
+def line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep documents of 50 words or more that rarely repeat themselves and are mostly content."""
+    docs = read_columns(spark, base_dir, "documents", "doc_id", "text")
+    model = line_labels.fit_lines(docs, read_columns(spark, base_dir, "labels", "doc_id", "quality"))
+    judged = line_labels.judge_lines(docs, model)
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(*judged.columns[:-1], failed.alias("base_failed"),
+                         (~failed & (F.col("content") >= 0.5)).alias("kept"), "content")
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return phrases.top_phrases(read_columns(spark, base_dir, "documents", "lang", "text"))

@@ -26,7 +26,7 @@ from riskloom.llm.words import WordHasher, byte_chunks, mix
 _BREAK = np.array([chr(b) in ".,;:!?" or 0x0A <= b <= 0x0D for b in range(256)])
 _WORD = np.array([b not in (0x20, 0x09) for b in range(256)]) & ~_BREAK
 #: Bytes of text whose phrases a task counts before it hands them on.
-_COUNTED_BYTES = 1 << 21
+_COUNTED_BYTES = 1 << 20
 #: The frontier reaches tasks as one bitmap of this many bits for each role, however large it is.
 FRONTIER_BITS = 26
 ROLES = ("begins", "ends", "ranked")

@@ -25,7 +25,8 @@ from riskloom.llm.token_ids import TextEncoder
 SHARD_ROWS = 500_000
 
 
-def token_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int,
+                 specials_as_text: bool = False) -> DataFrame:
     """Encode whole texts and cut only those longer than ``capacity``.
 
     ``docs`` has doc_id and text; a null text is empty.  Every document ends
@@ -37,7 +38,7 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -
     shared = spark.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts = TextEncoder(shared.value).texts
+        encode_texts = TextEncoder(shared.value, specials_as_text).texts
         for batch in batches:
             rows, size = [], 0
             for doc_id, ids in zip(batch.column(0).to_pylist(), encode_texts(batch.column(1))):
@@ -159,14 +160,15 @@ def assign_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, definition: str, end_id: int, capacity: int,
-                   keep_ids: bool = True) -> DataFrame:
+                   keep_ids: bool = True, specials_as_text: bool = False) -> DataFrame:
     """Encode ``docs`` and pack all pieces: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     ``ids_crc32`` is the checksum of a piece's ids, and ``token_ids`` are the
-    ids themselves unless ``keep_ids`` is off.
+    ids themselves unless ``keep_ids`` is off.  ``specials_as_text`` encodes the
+    strings of special tokens in a text as ordinary text.
     """
     columns = ["doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")]
     if keep_ids:
         columns.append("token_ids")
-    pieces = token_pieces(docs, definition, end_id, capacity).select(*columns)
+    pieces = token_pieces(docs, definition, end_id, capacity, specials_as_text).select(*columns)
     return assign_sequences(written(pieces, "token-pieces"), capacity)

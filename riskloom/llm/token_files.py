@@ -80,13 +80,16 @@ def index_entry(payload: bytes, position: int) -> bytes:
     return payload[:_ID.size] + _HEAD.pack(position)
 
 
-def write_token_files(docs: DataFrame, definition: str, end_id: int, path: str | None = None) -> DataFrame:
+def write_token_files(docs: DataFrame, definition: str, end_id: int, path: str | None = None,
+                      specials_as_text: bool = False) -> DataFrame:
     """Encode whole texts (null: empty), append ``end_id`` to each and write record files.
 
     ``docs`` has doc_id and text.  ``path`` is a folder that all executors
     reach; the default is a new one below the shared folder.  Returns the
     manifest: part, path, n_docs, n_tokens, width (bytes per id) and start (ids
     in all earlier files).  An empty table gives an empty manifest.
+    ``specials_as_text`` encodes the strings of special tokens in a text as
+    ordinary text.
     """
     spark = docs.sparkSession
     folder = path or fresh_dir(spark, "token-files")
@@ -99,7 +102,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, path: str |
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
-        texts = TextEncoder(shared.value)
+        texts = TextEncoder(shared.value, specials_as_text)
         width = 2 if max(texts.largest_id, end_id) < 1 << 16 else 4
         store, root = FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
@@ -152,6 +155,28 @@ def read_token_files(spark: SparkSession, manifest: DataFrame, folder: str | Non
         read, "doc_id long, start long, n_tokens long, token_ids binary")
 
 
+def read_shuffled(spark: SparkSession, manifest: DataFrame, seed: int) -> DataFrame:
+    """All documents of the record files, in an order of ``seed`` within each file: doc_id and token_ids.
+
+    A task holds a file's index only and fetches one record after the other by its position.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, width, part in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                store, name = FileSystem.from_uri(name)
+                with store.open_input_stream(name + ".index") as stream:
+                    positions = np.frombuffer(stream.read(), "<i8").reshape(-1, 2)[:, 1]
+                with store.open_input_file(name + ".records") as records:
+                    for position in np.random.default_rng([seed, part]).permutation(positions).tolist():
+                        records.seek(position)
+                        doc_id, ids = document_of(next(read_frames(records)), width)
+                        yield pa.record_batch([pa.array([doc_id], pa.int64()), pa.array([ids.tobytes()], pa.binary())],
+                                              names=["doc_id", "token_ids"])
+
+    files = manifest.select("path", "width", "part")
+    return files.repartition(max(1, files.count())).mapInArrow(read, "doc_id long, token_ids binary")
+
+
 def _token_batch(rows: list[tuple]) -> pa.RecordBatch:
     types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
     return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)],

@@ -7,7 +7,9 @@ its cuts in a row.  Text repeats its words, and a task keeps the ids of those it
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from unicodedata import is_normalized
@@ -45,15 +47,22 @@ def cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes string columns with one tokenizer; strings of special tokens in a text are ordinary text."""
+    """Encodes string columns with one tokenizer.
 
-    def __init__(self, definition: str):
+    A special token's string in a text becomes that token, as the tokenizer
+    does by default.  With ``specials_as_text`` it is ordinary text, so that no
+    document can hold a token that marks its end.
+    """
+
+    def __init__(self, definition: str, specials_as_text: bool = False):
         from tokenizers import Tokenizer
 
         # Spark already runs a task on every core; more threads here would only take memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._definition = definition
+        specials = [t["content"].encode() for t in json.loads(definition)["added_tokens"]]
+        self._specials = re.compile(b"|".join(map(re.escape, specials))) if specials and not specials_as_text else None
         self._separator = self._tokenizer.token_to_id(SEPARATOR)
         vocabulary = self._tokenizer.get_vocab()
         self.largest_id = max(vocabulary.values())
@@ -65,8 +74,10 @@ class TextEncoder:
         self._reset()
 
     @cached_property
-    def _literal(self):
+    def _alone(self):
         """For the rare runs that could hold a special token's string."""
+        if self._specials:
+            return self._tokenizer
         from tokenizers import Tokenizer
 
         literal = Tokenizer.from_str(self._definition)
@@ -116,7 +127,7 @@ class TextEncoder:
         for i in range(0, len(texts), _ROW):
             row = texts[i:i + _ROW]
             if any("<|" in t for t in row):
-                parts += [np.array(self._literal.encode(t, add_special_tokens=False).ids, np.int64) for t in row]
+                parts += [np.array(self._alone.encode(t, add_special_tokens=False).ids, np.int64) for t in row]
                 continue
             ids = np.array(self._tokenizer.encode(SEPARATOR.join(row), add_special_tokens=False).ids, np.int64)
             parts += [p[p != self._separator] for p in np.split(ids, np.flatnonzero(ids == self._separator))]
@@ -139,6 +150,10 @@ class TextEncoder:
         if len(self._index) > MAX_KEPT:
             self._reset()
         starts = cuts(data, bounds)
+        if self._specials:
+            for special in self._specials.finditer(data):  # stays whole, unless it spans two texts
+                inside = (starts > special.start()) & (starts < special.end()) & ~np.isin(starts, bounds)
+                starts = starts[~inside]
         hashes = self._hasher.hash(data, starts)
         found = self._index.find(hashes)
         missing = np.flatnonzero(found < 0)

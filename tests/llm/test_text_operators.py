@@ -87,12 +87,18 @@ def test_signatures_of_very_short_texts_pass_at_the_similarity_asked_for():
         assert minhash.estimated_similarity(one, two[None])[0] >= least
 
 
+SPECIAL = ["one <|endoftext|> two", "a<|endoftext|><|endoftext|>b  <|endoftext|>\n", "*<|endoftext|>* <|endoftext |> <|endof", "text|>",
+           "<|startoftext|> x<|ENDOFTEXT|>", "<|endoftext|>"]
+
+
+@pytest.mark.parametrize("as_text", [False, True])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_equal_the_tokenizer(name):
-    texts = [*ODD, " ".join(words(1, 300)) + "\n\nEnd. ", "(a.b) .'s don't 3.5 1a"]
+def test_ids_equal_the_tokenizer(name, as_text):
+    texts = [*ODD, *SPECIAL, " ".join(words(1, 300)) + "\n\nEnd. ", "(a.b) .'s don't 3.5 1a"]
     plain = Tokenizer.from_file(tokenizer(name))
-    plain.encode_special_tokens = True
-    found = TextEncoder(read_definition(tokenizer(name))).texts(pa.array(texts))
+    if as_text:
+        plain.encode_special_tokens = True
+    found = TextEncoder(read_definition(tokenizer(name)), as_text).texts(pa.array(texts))
     assert [f.tolist() for f in found] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
@@ -108,7 +114,6 @@ def test_packing_is_whole_and_full(spark):
     total = sum(sequences.values())
     assert max(sequences.values()) <= 64 and len(sequences) <= 1 + -(-total // 64)
     plain = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
-    plain.encode_special_tokens = True
     for i, text in enumerate(texts):
         whole = [n for k in sorted(ids[i]) for n in ids[i][k]]
         assert whole == plain.encode(text or "", add_special_tokens=False).ids + [1]
@@ -129,11 +134,12 @@ def test_token_files_round_trip_and_damage(spark):
     manifest = token_files.write_token_files(docs, read_definition(tokenizer("byte_bpe_50k.json")), 0)
     start = 0
     plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     for r in sorted(token_files.read_token_files(spark, manifest).collect(), key=lambda r: r.doc_id):
         ids = plain.encode(ODD[r.doc_id] or "", add_special_tokens=False).ids + [0]
         assert (r.start, np.frombuffer(r.token_ids, "<u4").tolist()) == (start, ids)
         start += len(ids)
+    shuffled = {r.doc_id: bytes(r.token_ids) for r in token_files.read_shuffled(spark, manifest, 7).collect()}
+    assert shuffled == {r.doc_id: bytes(r.token_ids) for r in token_files.read_token_files(spark, manifest).collect()}
     record = bytearray(token_files.frame(b"payload"))
     record[14] ^= 1
     with pytest.raises(token_files.DamagedRecord):

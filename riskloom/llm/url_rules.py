@@ -59,19 +59,39 @@ def best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     options = [F.when(((host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path),
                       F.struct(F.lit(len(r.host + r.path)).alias("length"), F.lit(r.verdict == "allow").alias("allow"),
                                F.lit(r.host + r.path).alias("rule"))) for r in rules]
-    return F.array_max(F.array_compact(F.array(*options)))
+    kind = "array<struct<length: int, allow: boolean, rule: string>>"
+    return F.array_max(F.array_compact(F.array(*options).cast(kind)))
+
+
+def _resolved(target: Column, url: Column) -> Column:
+    """``target`` as a whole url, seen from the page at ``url``."""
+    site = F.concat(F.lit("http://"), url_host(url))
+    folder = F.regexp_replace(url_path(url), r"[^/]*$", "")
+    beside = F.concat(F.when(folder == "", "/").otherwise(folder), target)
+    steps = F.split(F.regexp_extract(beside, r"(?s)^[^?#]*", 0), "/")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(
+        step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .when(target.startswith("?"), F.concat(site, url_path(url), target))
+            .otherwise(F.concat(site, F.array_join(walked, "/"), F.regexp_extract(target, r"(?s)[?#].*", 0))))
 
 
 def linked_addresses(html: Column, url: Column) -> Column:
-    """Addresses that a page names as its canonical one or redirects to; relative ones are resolved by host."""
-    links = F.regexp_extract_all(html, F.lit(r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"), F.lit(0))
-    targets = F.transform(links, lambda tag: F.regexp_extract(tag, r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1))
-    moves = F.regexp_extract_all(
-        html, F.lit(r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"), F.lit(1))
-    scheme = F.lit("http:")
-    whole = F.transform(F.concat(targets, moves), lambda t: F.when(t.startswith("//"), F.concat(scheme, t)).when(
-        t.startswith("/"), F.concat(scheme, F.lit("//"), url_host(url), t)).otherwise(t))
-    return F.transform(whole, url_address)
+    """Addresses that a page names as its canonical one or redirects to; relative ones start from the page's own."""
+    def tags(name: str, attribute: str, value: str) -> Column:
+        found = F.regexp_extract_all(html, F.lit(rf"(?is)<{name}\b[^>]*>"), F.lit(0))
+        return F.filter(found, lambda tag: tag.rlike(rf"(?is)\b{attribute}\s*=\s*[\"']?\s*{value}\b"))
+
+    def target(tag: Column, name: str) -> Column:
+        return F.regexp_extract(tag, rf"(?is)\b{name}\s*=\s*[\"']?\s*([^\"'\s>]+)", 1)
+
+    targets = F.concat(F.transform(tags("link", "rel", "canonical"), lambda tag: target(tag, "href")),
+                       F.transform(tags("meta", "http-equiv", "refresh"), lambda tag: target(tag, "url")))
+    named = F.filter(F.transform(targets, lambda t: F.replace(t, F.lit("&amp;"), F.lit("&"))), lambda t: t != "")
+    return F.transform(named, lambda t: url_address(_resolved(t, url)))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -246,6 +246,26 @@ def test_block_decisions_reach_aliases(spark):
     assert found[1].alias_of == 0 and found[6].alias_of == 5 and (found[3].host, found[3].path) == ("", "")
 
 
+@pytest.mark.parametrize("html", [
+    '<meta content="0; url=http://bad.example.com/a/b?x=1&amp;y=2" http-equiv="refresh">',
+    "<META HTTP-EQUIV=refresh CONTENT='5;URL=//bad.example.com/a/b?x=1&y=2'>",
+    "<link href='http://bad.example.com/a/b?x=1&amp;y=2' rel=\"canonical\">"])
+def test_block_reaches_pages_that_link_to_it(spark, html):
+    pages = [(0, "http://bad.example.com/a/b?x=1&y=2", ""), (1, "http://good.example.com/", html)]
+    rules = [url_rules.Rule("block", "bad.example.com", "/")]
+    found = url_rules.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
+    assert {r.verdict for r in found.collect()} == {"block"}
+
+
+def test_relative_links_start_from_the_page(spark):
+    cases = {"b": "h.org/x/b", "../b?q=1": "h.org/b?q=1", "./b": "h.org/x/b", "/b": "h.org/b", "?q": "h.org/x/y?q",
+             "../../../b": "h.org/b", "https://o.org/b": "o.org/b", "": None}
+    pages = spark.createDataFrame([(t, f"<link rel=canonical href='{t}'>", "http://h.org/x/y?z=1") for t in cases],
+                                  "target string, html string, url string")
+    found = pages.select("target", url_rules.linked_addresses(pages.html, pages.url).alias("to")).collect()
+    assert {r.target: (r.to or [None])[0] for r in found} == cases
+
+
 def test_licence_places(spark):
     texts = [*ODD, "Released under the MIT License. mit-license", "GNU General Public License", "cc by by cc by", "mit  licenses"]
     found = {r.doc_id: r for r in licenses.summarised(licenses.license_notices(table(spark, texts))).collect()}
@@ -263,5 +283,6 @@ def test_empty_tables(spark):
                    quality.score_quality(docs, quality.fit_quality(docs)), decontaminate.benchmark_hits(docs, none),
                    packing.pack_documents(docs, definition, 1, 64), licenses.license_notices(docs),
                    token_files.read_token_files(spark, token_files.write_token_files(docs, definition, 1)),
+                   url_rules.judge_pages(spark.createDataFrame([], "page_id long, url string, html string"), []),
                    embeddings.near_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>"))):
         assert result.count() == 0

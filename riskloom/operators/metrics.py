@@ -69,6 +69,16 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFr
     return run.agg(F.when((p > 0) & (n > 0), pairs / (p * n)).alias("auc"))
 
 
+def group_auc(df: DataFrame, group: str, score: str = "score", label: str = "label") -> dict:
+    """Exact AUC of every group, by group; None where a class is missing.  For few groups, such as folds."""
+    y = F.col(label).cast("long")
+    per = df.groupBy(group, score).agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg"))
+    run = running_totals(per, {"cn": F.col("neg")}, [F.col(score).asc()], [group], with_totals=True)
+    pairs = F.sum(F.col("pos") * (F.col("cn") - 0.5 * F.col("neg")))
+    found = run.groupBy(group).agg(F.try_divide(pairs, F.sum("pos") * F.max("cn_total")).alias("auc"))
+    return {r[group]: r["auc"] for r in found.collect()}
+
+
 def auc_value(df: DataFrame, score: str = "score", label: str = "label") -> float | None:
     """``roc_auc`` as a number on the driver (one row)."""
     return roc_auc(df, score, label).first()["auc"]

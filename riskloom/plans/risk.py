@@ -10,8 +10,7 @@ Three feature recipes mirror three scoring jobs:
 
 Every feature table has one row per spine account: ``uid``, ``spine``
 ('tags' for labelled accounts, 'template' for accounts to score), ``tag`` and
-the features.  Scoring trains MLlib boosted trees with seeded folds or a
-seeded holdout, reports the risk metric, and writes the template's scores.
+the features.  Scoring grows boosted trees with seeded folds or a seeded holdout, reports the risk metric, and writes the template's scores.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from riskloom.operators import aggregates as agg
 from riskloom.operators import boosting, clean, metrics, profile, splits, temporal
 from riskloom.plans import inputs, logs
 from riskloom.plans.behaviour import valid_events
-from riskloom.session import fresh_dir
+from riskloom.session import fresh_dir, written
 from riskloom.sources import sinks
 from riskloom.sources.ingest import log_derived
 
@@ -74,7 +73,7 @@ def _stacked_null_aware(df: DataFrame, table_name: str, prefix: str) -> DataFram
     stamp = F.when(F.col("day").between(1, 31) & F.col("time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
                    & (F.length("time") == 8), derived["time_stamp"])
     with_time = df.withColumns({"month": month, "time_stamp": stamp})
-    with_nulls = clean.row_null_stats(with_time, prefix, [c for c in with_time.columns])
+    with_nulls = clean.row_null_stats(with_time, prefix, df.columns)
     decisions = profile.sparse_columns(with_time, table_name)
     kept = profile.drop_marked_columns(with_nulls, decisions)
     return clean.fill_missing(kept)
@@ -148,113 +147,128 @@ def risk_feature_table_full(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @dataclass
 class Prepared:
+    """A feature table as written for fitting and scoring, with folds and a holdout for its labelled rows."""
+
     labelled: DataFrame
     template: DataFrame
     features: list[str]
 
 
-def prepare(table: DataFrame, fill: bool = True) -> Prepared:
-    """Cached labelled and template rows; GBT needs -1 in place of missing values."""
-    feats = feature_names(table)
-    t = table.fillna(-1, subset=feats) if fill else table
-    t = t.cache()
-    return Prepared(t.where("spine = 'tags'"), t.where("spine = 'template'"), feats)
+def prepare(table: DataFrame) -> Prepared:
+    """Write the table with -1 for missing values; labelled rows get ``fold`` (0 to 4) and ``held`` (1: holdout)."""
+    features = feature_names(table)
+    rows = written(table.fillna(-1, subset=features), "risk-features")
+    tags = rows.where("spine = 'tags'")
+    folds = splits.stratified_folds(tags.select("uid", "tag"), "uid", "tag", 5, SEED).select("uid", "fold")
+    holdout = splits.holdout_split(tags.select("uid"), "uid", 0.1, SEED).select("uid", F.col("is_holdout").cast("int").alias("held"))
+    return Prepared(tags.join(folds, "uid").join(holdout, "uid"), rows.where("spine = 'template'"), features)
 
 
-# Shrinkage per tree.  Every tree is at least one Spark job, so the rate is set
-# for tens of trees per model rather than thousands.
-STEP_SIZE = 0.3
+def _params(**settings) -> boosting.TreeParams:
+    return boosting.TreeParams(**{"step_size": 0.3, "patience": 30, "seed": SEED, **settings})
 
 
-def _params(**kw) -> boosting.TreeParams:
-    kw.setdefault("step_size", STEP_SIZE)
-    return boosting.TreeParams(seed=SEED, **kw)
+#: Slow growth with much patience, as a job needs that scores accounts in earnest.
+THOROUGH = dict(step_size=0.05, patience=100, subsample=0.8, feature_share=0.7, chunk=50)
 
 
-def _with_folds(p: Prepared) -> DataFrame:
-    folds = splits.stratified_folds(p.labelled.select("uid", "tag"), "uid", "tag", 5, SEED)
-    return p.labelled.join(folds.select("uid", "fold"), "uid")
+def _report(spark: SparkSession, name: str, table: DataFrame, folder: str) -> None:
+    """Write a table that a job reports besides its result; the log says where."""
+    table.write.parquet(f"{folder}/{name}")
+    log.warning("%s written to %s/%s", name, folder, name)
 
 
-def _oof_metric(oof: DataFrame, labels: DataFrame) -> tuple[float | None, float | None]:
-    scored = oof.join(labels.select("uid", F.col("tag").alias("label")), "uid")
-    w = metrics.weighted_tpr(metrics.roc_points(scored, "probability", "label")).first()["weighted_tpr"]
-    auc = metrics.auc_value(scored, "probability", "label")
-    return w, auc
+def _score_file(spark: SparkSession, scores: DataFrame, base_dir: str, metric: float | None, name: str, folder: str) -> DataFrame:
+    """The template with its scores (uid, tag), written as CSV to a folder named with the metric."""
+    filled = sinks.fill_template(inputs.score_template(spark, base_dir), scores)
+    path = sinks.write_scores(filled, folder, metric if metric is not None else float("nan"), name)
+    log.warning("scores written to %s", path)
+    return spark.read.option("header", True).schema("uid long, tag double").csv(path)
 
 
-def _cv(p: Prepared, tree: boosting.TreeParams) -> boosting.CrossValidated:
-    data = _with_folds(p).cache()
-    return boosting.cross_validate(data, p.features, "tag", "uid", "fold", 5, tree)
+def _fold_models(p: Prepared, tree: boosting.TreeParams) -> boosting.Boosted:
+    return boosting.fit_early_stopped(p.labelled, p.features, "tag", "uid", "fold", range(5), tree)
 
 
-def _score_file(spark: SparkSession, template_scores: DataFrame, base_dir: str, metric: float | None,
-                prefix: str) -> DataFrame:
-    filled = sinks.fill_template(inputs.score_template(spark, base_dir),
-                                 template_scores.select("uid", F.col("probability").alias("tag")))
-    path = sinks.write_scores(filled, fresh_dir(spark, prefix), metric if metric is not None else float("nan"),
-                              prefix)
-    log.info("scores written to %s", path)
-    return spark.read.option("header", True).schema("uid long, tag double").csv(path)
+def _out_of_fold(p: Prepared, fitted: boosting.Boosted) -> DataFrame:
+    scored = fitted.score(p.labelled, "uid", "fold", "tag")
+    return scored.select("uid", "fold", boosting.own_fold_score(F.col("fold")).alias("probability"), "tag")
 
 
-def _report(spark: SparkSession, name: str, table: DataFrame, folder: str | None = None) -> str:
-    """Write a table that a job reports besides its result; the log says where."""
-    path = f"{folder or fresh_dir(spark, 'reports')}/{name}"
-    table.write.parquet(path)
-    log.warning("%s written to %s", name, path)
-    return path
+def _fits(spark: SparkSession, fitted: boosting.Boosted) -> DataFrame:
+    """Per model: the fold held out, trees used, and the metric on that fold."""
+    return spark.createDataFrame([(m.held, m.best, m.best_value) for m in fitted.models], "fold int, trees int, value double")
 
 
-CV_TREES = dict(patience=30, chunk=60)
+def _quality(spark: SparkSession, scored: DataFrame) -> DataFrame:
+    """Weighted TPR and AUC of the scores in ``probability``."""
+    points = metrics.roc_points(scored, "probability", "tag")
+    return spark.createDataFrame([(metrics.weighted_tpr(points).first()["weighted_tpr"], metrics.auc_value(scored, "probability", "tag"))],
+                                 "weighted_tpr double, auc double")
 
 
-def risk_scores_auto(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Template scores from five-fold boosted trees on the auto features; out-of-fold metric reported."""
-    p = prepare(risk_feature_table_auto(spark, base_dir))
-    cv = _cv(p, _params(**CV_TREES))
-    wtpr, auc = _oof_metric(cv.oof, p.labelled)
-    log.info("out-of-fold weighted TPR %s, AUC %s, fold log losses %s", wtpr, auc, cv.fold_losses)
-    return _score_file(spark, boosting.fold_average(p.template, cv.folds, "uid"), base_dir, wtpr, "risk_auto")
+def _score_by_folds(spark: SparkSession, base_dir: str, table: DataFrame, name: str, tree: boosting.TreeParams,
+                    folder: str | None) -> DataFrame:
+    """Template scores averaged over five fold models.
 
+    Below ``folder`` (default: a new one, named in the log) go the score file
+    and four reports: out_of_fold (every labelled account's fold, probability
+    and tag), quality (weighted TPR and AUC of these), fits (trees and log loss
+    of each fold) and importance.
+    """
+    folder = folder or fresh_dir(spark, name)
+    p = prepare(table)
+    fitted = _fold_models(p, tree)
+    oof = written(_out_of_fold(p, fitted), "out-of-fold")
+    quality = _quality(spark, oof)
+    for report, rows in {"out_of_fold": oof, "quality": quality, "fits": _fits(spark, fitted),
+                         "importance": fitted.importance(spark)}.items():
+        _report(spark, report, rows, folder)
+    scores = fitted.score(p.template, "uid").select("uid", boosting.mean_score().alias("tag"))
+    return _score_file(spark, scores, base_dir, quality.first()["weighted_tpr"], name, folder)
 
-def risk_scores_composite(spark: SparkSession, base_dir: str) -> DataFrame:
+
+def risk_scores_auto(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Template scores from five-fold boosted trees on the auto features."""
+    return _score_by_folds(spark, base_dir, risk_feature_table_auto(spark, base_dir), "risk_auto", _params(), folder)
+
+
+def risk_scores_composite(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Template scores from five-fold boosted trees on composite-key features."""
-    p = prepare(risk_feature_table_composite(spark, base_dir))
-    cv = _cv(p, _params(**CV_TREES))
-    wtpr, auc = _oof_metric(cv.oof, p.labelled)
-    imp = boosting.mean_importance(cv.folds, p.features)
-    _report(spark, "risk_composite_importance", imp)
-    log.info("out-of-fold weighted TPR %s, AUC %s", wtpr, auc)
-    return _score_file(spark, boosting.fold_average(p.template, cv.folds, "uid"), base_dir, wtpr,
-                       "risk_composite")
-
-
-def _holdout_fit(p: Prepared, tree: boosting.TreeParams):
-    hold = splits.holdout_split(p.labelled.select("uid"), "uid", 0.1, SEED)
-    data = p.labelled.join(hold, "uid").cache()
-    train, valid = data.where("NOT is_holdout"), data.where("is_holdout")
-    fit = boosting.fit_early_stopped(train, valid, p.features, "tag", "uid", tree, "auc")
-    return data, train, valid, fit
-
-
-def risk_scores_null_aware(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Holdout picks the tree count by AUC (patience 50); refit on all labelled accounts scores the template."""
-    p = prepare(risk_feature_table_null_aware(spark, base_dir))
+    return _score_by_folds(spark, base_dir, risk_feature_table_composite(spark, base_dir), "risk_composite",
+                           _params(**THOROUGH), folder)
+
+
+def risk_scores_full(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Template scores from five-fold boosted trees on composite-key and temporal features."""
+    return _score_by_folds(spark, base_dir, risk_feature_table_full(spark, base_dir), "risk_full",
+                           _params(**THOROUGH), folder)
+
+
+def _holdout_fit(p: Prepared) -> tuple[boosting.Boosted, boosting.Boosted]:
+    """A model that grows until 50 more trees bring no higher AUC on the holdout, and one as large fitted on all rows."""
     tree = _params(patience=50)
-    data, train, valid, fit = _holdout_fit(p, tree)
-    scored = valid.select("uid", F.col("tag").alias("label"),
-                          boosting.probability(fit.compiled.margin(fit.best_iteration)).alias("probability"))
-    wtpr = metrics.weighted_tpr(metrics.roc_points(scored, "probability", "label")).first()["weighted_tpr"]
-    log.info("holdout weighted TPR %s, AUC %s at %d trees", wtpr, fit.best_value, fit.best_iteration)
-    refit = boosting.fit_trees(boosting.sized(boosting.assemble(p.labelled, p.features), "uid", tree.partitions), "tag",
-                               fit.best_iteration, tree)
-    compiled = boosting.compile_trees(refit, p.features)
-    imp = boosting.split_importance(compiled, p.features)
-    _report(spark, "risk_null_aware_importance", imp)
-    _report(spark, "risk_null_aware_null_shares", logs.column_null_profile(spark, base_dir))
-    probs = p.template.select("uid", boosting.probability(compiled.margin(fit.best_iteration)).alias("probability"))
-    return _score_file(spark, probs, base_dir, wtpr, "risk_null_aware")
+    found = boosting.fit_early_stopped(p.labelled, p.features, "tag", "uid", "held", [1], tree, "auc")
+    return found, boosting.fit_trees(p.labelled, p.features, "tag", "uid", found.models[0].best, tree)
+
+
+def risk_scores_null_aware(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Template scores of a model on all labelled accounts, as large as the holdout's AUC suggests.
+
+    Below ``folder`` (default: a new one, named in the log) go the score file
+    and the reports quality (weighted TPR and AUC on the holdout), fits,
+    importance and null_shares.
+    """
+    folder = folder or fresh_dir(spark, "risk_null_aware")
+    p = prepare(risk_feature_table_null_aware(spark, base_dir))
+    found, refit = _holdout_fit(p)
+    held = found.score(p.labelled.where("held = 1"), "uid", "tag").withColumn("probability", boosting.mean_score())
+    quality = _quality(spark, held)
+    for report, rows in {"quality": quality, "fits": _fits(spark, found), "importance": refit.importance(spark),
+                         "null_shares": logs.column_null_profile(spark, base_dir)}.items():
+        _report(spark, report, rows, folder)
+    scores = refit.score(p.template, "uid").select("uid", boosting.mean_score().alias("tag"))
+    return _score_file(spark, scores, base_dir, quality.first()["weighted_tpr"], "risk_null_aware", folder)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -264,19 +278,12 @@ def risk_scores_null_aware(spark: SparkSession, base_dir: str) -> DataFrame:
 def gbt_fit_predict(spark: SparkSession, base_dir: str, n_trees: int = 60, folder: str | None = None) -> DataFrame:
     """Holdout accounts' probabilities from ``n_trees`` trees fit on the other labelled accounts.
 
-    The fitted model is saved as ``model`` below ``folder`` (default: a new one, named in the log).
+    The model's nodes are written as ``model`` below ``folder`` (default: a new one, named in the log).
     """
     p = prepare(risk_feature_table_auto(spark, base_dir))
-    hold = splits.holdout_split(p.labelled.select("uid"), "uid", 0.1, SEED)
-    data = p.labelled.join(hold, "uid")
-    tree = _params()
-    rows = boosting.sized(boosting.assemble(data.where("NOT is_holdout"), p.features), "uid", tree.partitions)
-    model = boosting.fit_trees(rows, "tag", n_trees, tree)
-    path = f"{folder or fresh_dir(spark, 'gbt-fit')}/model"
-    model.write().save(path)
-    log.warning("model written to %s", path)
-    compiled = boosting.compile_trees(model, p.features)
-    return data.where("is_holdout").select("uid", boosting.probability(compiled.margin(n_trees)).alias("probability"))
+    fitted = boosting.fit_trees(p.labelled, p.features, "tag", "uid", n_trees, _params(), "held", [1])
+    _report(spark, "model", fitted.table(spark), folder or fresh_dir(spark, "gbt-fit"))
+    return fitted.score(p.labelled.where("held = 1"), "uid").select("uid", boosting.mean_score().alias("probability"))
 
 
 def gbt_early_stop_refit(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
@@ -286,57 +293,45 @@ def gbt_early_stop_refit(spark: SparkSession, base_dir: str, folder: str | None
     go to ``template_scores`` below ``folder`` (default: a new one, named in the log).
     """
     p = prepare(risk_feature_table_auto(spark, base_dir))
-    tree = _params(patience=50)
-    data, train, valid, fit = _holdout_fit(p, tree)
-    refit = boosting.fit_trees(boosting.sized(boosting.assemble(p.labelled, p.features), "uid", tree.partitions), "tag",
-                               fit.best_iteration, tree)
-    compiled = boosting.compile_trees(refit, p.features)
-    _report(spark, "template_scores", p.template.select(
-        "uid", boosting.probability(compiled.margin(fit.best_iteration)).alias("probability")), folder)
-    return spark.createDataFrame([(int(fit.best_iteration), fit.best_value)],
-                                 "best_iteration int, holdout_auc double")
-
-
-def cv_oof_predict(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Out-of-fold probability and fold of every labelled account."""
+    found, refit = _holdout_fit(p)
+    scores = refit.score(p.template, "uid").select("uid", boosting.mean_score().alias("probability"))
+    _report(spark, "template_scores", scores, folder or fresh_dir(spark, "gbt-refit"))
+    return _fits(spark, found).select(F.col("trees").alias("best_iteration"), F.col("value").alias("holdout_auc"))
+
+
+def cv_oof_predict(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Out-of-fold probability and fold of every labelled account.
+
+    Each fold's trees and log loss go to ``fits`` below ``folder`` (default: a new one, named in the log).
+    """
     p = prepare(risk_feature_table_auto(spark, base_dir))
-    cv = _cv(p, _params(**CV_TREES))
-    log.info("best validation log loss per fold %s", cv.fold_losses)
-    return cv.oof.select("uid", "fold", "probability")
+    fitted = _fold_models(p, _params())
+    _report(spark, "fits", _fits(spark, fitted), folder or fresh_dir(spark, "cv-oof"))
+    return _out_of_fold(p, fitted).drop("tag")
 
 
 def fold_average_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean probability of the five fold models for every template account."""
     p = prepare(risk_feature_table_auto(spark, base_dir))
-    cv = _cv(p, _params(**CV_TREES))
-    return boosting.fold_average(p.template, cv.folds, "uid")
+    return _fold_models(p, _params()).score(p.template, "uid").select("uid", boosting.mean_score().alias("probability"))
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split count and gain per feature averaged over the five fold models."""
     p = prepare(risk_feature_table_auto(spark, base_dir))
-    cv = _cv(p, _params(**CV_TREES))
-    return boosting.mean_importance(cv.folds, p.features)
+    return _fold_models(p, _params()).importance(spark)
 
 
 def tree_size_grid_search(spark: SparkSession, base_dir: str, depths=(4, 5, 6), n_trees: int = 40) -> DataFrame:
     """Mean five-fold AUC per tree depth; the best depth (smallest on ties) is chosen."""
     p = prepare(risk_feature_table_auto(spark, base_dir))
-    data = _with_folds(p).cache()
+    fitted = boosting.fit_trees(p.labelled, p.features, "tag", "uid", n_trees, _params(), "fold", range(5), depths)
+    scored = written(fitted.score(p.labelled, "uid", "fold", "tag"), "grid-scores")
     results = []
-    for depth in depths:
-        aucs = []
-        for fold in range(5):
-            tree = _params(max_depth=depth)
-            train = boosting.sized(boosting.assemble(data.where(F.col("fold") != fold), p.features), "uid",
-                                   tree.partitions)
-            model = boosting.fit_trees(train, "tag", n_trees, tree)
-            train.unpersist()
-            compiled = boosting.compile_trees(model, p.features)
-            valid = data.where(F.col("fold") == fold).select(
-                "tag", boosting.probability(compiled.margin(n_trees)).alias("probability"))
-            aucs.append(metrics.auc_value(valid, "probability", "tag"))
-        aucs = [a for a in aucs if a is not None]  # a fold without both classes has none
+    for i, depth in enumerate(depths):
+        own = scored.withColumn("probability", boosting.own_fold_score(F.col("fold") + 5 * i))
+        aucs = metrics.group_auc(own, "fold", "probability", "tag")
+        aucs = [a for a in aucs.values() if a is not None]  # a fold without both classes has none
         results.append((depth, sum(aucs) / len(aucs) if aucs else None))
     best = max(results, key=lambda r: (r[1] or 0.0, -r[0]))[0]
     return spark.createDataFrame([(d, a, d == best) for d, a in results], "depth int, mean_auc double, chosen boolean")

@@ -1,36 +1,76 @@
-"""Boosted trees: fold scores, importances, and the same model from the same rows."""
+"""Boosted trees: fold scores, early stopping, and the same model however the rows lie or the fit is cut."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from riskloom.operators import boosting
+from riskloom.operators import boosting, metrics
 from riskloom.plans import factorization
 from table_dirs import odd_dir
 
-PARAMS = boosting.TreeParams(chunk=4, max_trees=4, step_size=0.3, max_depth=2)
+PARAMS = boosting.TreeParams(step_size=0.3, max_depth=3, chunk=4, patience=6)
 
 
 @pytest.fixture(scope="module")
 def rows(spark):
     rng = np.random.default_rng(1)
-    x = rng.normal(size=(300, 2))
-    y = (x[:, 0] + 0.3 * rng.normal(size=300) > 0).astype(int)
-    return spark.createDataFrame([(i, int(y[i]), i % 3, *map(float, x[i])) for i in range(300)],
-                                 "uid long, tag int, fold int, a double, b double").cache()
-
-
-def test_folds_score_every_row_and_repeat(rows):
-    first, again = (boosting.cross_validate(data, ["a", "b"], "tag", "uid", "fold", 3, PARAMS)
-                    for data in (rows, rows.repartition(7)))
-    scores = {r["uid"]: r["probability"] for r in first.oof.collect()}
-    assert len(scores) == 300
-    assert scores == {r["uid"]: r["probability"] for r in again.oof.collect()}
-    tags = {r["uid"]: r["tag"] for r in rows.collect()}
-    assert np.mean([(scores[u] > 0.5) == bool(tags[u]) for u in scores]) > 0.8
-    importance = {r["feature"]: r["rank"] for r in boosting.mean_importance(first.folds, ["a", "b"]).collect()}
-    assert importance == {"a": 1, "b": 2}
+    x = rng.normal(size=(300, 3))
+    y = (x[:, 0] + x[:, 1] * (x[:, 0] > 0) + 0.3 * rng.normal(size=300) > 0).astype(int)
+    values = [(i, int(y[i]), i % 3, float(x[i, 0]), float(x[i, 1]), None if i % 9 == 0 else float(x[i, 2])) for i in range(300)]
+    return spark.createDataFrame(values, "uid long, tag int, fold int, a double, b double, c double").cache()
+
+
+def fit(rows, p=PARAMS, **more):
+    return boosting.fit_early_stopped(rows, ["a", "b", "c"], "tag", "uid", "fold", range(3), p, **more)
+
+
+def scores(fitted, rows):
+    return {r["uid"]: r["probabilities"] for r in fitted.score(rows, "uid").collect()}
+
+
+def test_folds_score_rows_they_have_not_seen(spark, rows):
+    fitted = fit(rows)
+    own = fitted.score(rows, "uid", "tag", "fold").withColumn("probability", boosting.own_fold_score(F.col("fold")))
+    assert metrics.auc_value(own, "probability", "tag") > 0.9
+    losses = {}
+    for r in own.collect():
+        p = r["probability"] if r["tag"] else 1 - r["probability"]
+        losses.setdefault(r["fold"], []).append(-np.log(p))
+    for m in fitted.models:
+        assert len(m.curve) == len(m.trees) >= m.best + PARAMS.patience and m.best_value == min(m.curve)
+        assert m.best_value == pytest.approx(np.mean(losses[m.held]), abs=1e-6)
+    importance = fitted.importance(spark).collect()
+    assert max(importance, key=lambda r: r["gain"])["feature"] == "a" and all(r["gain"] >= 0 for r in importance)
+
+
+def test_layout_does_not_change_a_model(rows):
+    assert scores(fit(rows), rows) == scores(fit(rows.repartition(7), replace(PARAMS, rows_per_task=100, max_trees=10**4)), rows)
+
+
+def test_resumed_fit_equals_an_uninterrupted_one(rows):
+    part = fit(rows, replace(PARAMS, max_trees=4))
+    assert {len(m.trees) for m in part.models} == {4}
+    assert scores(fit(rows, resume=part), rows) == scores(fit(rows), rows)
+
+
+def test_auc_curve_equals_counting_pairs(rows):
+    fitted = fit(rows, replace(PARAMS, max_trees=8), metric="auc")
+    for m in fitted.models:
+        held = rows.where(F.col("fold") == m.held)
+        tags = {r["uid"]: r["tag"] for r in held.collect()}
+        own = {u: p[m.held] for u, p in scores(fitted, held).items()}
+        pairs = [(own[a] > own[b]) + 0.5 * (own[a] == own[b]) for a in tags for b in tags if tags[a] > tags[b]]
+        assert m.best_value == pytest.approx(np.mean(pairs))
+
+
+def test_single_class_and_constant_features(spark):
+    rows = spark.createDataFrame([(i, 0, i % 3, 1.0, None, float(i)) for i in range(30)],
+                                 "uid long, tag int, fold int, a double, b double, c double")
+    assert all(0 < p < 0.1 for ps in scores(fit(rows), rows).values() for p in ps)
 
 
 def test_repeated_ratings_are_examples_of_their_own(spark):

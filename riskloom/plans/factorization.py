@@ -1,7 +1,7 @@
 """Factorization-machine jobs on the numeric records and on the ratings.
 
 Encoders are fitted on the training split only and written to shared storage
-before scoring; models train with MLlib's distributed FM solvers.
+before scoring; models train on the cluster.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import binarize_label
-from riskloom.operators import encode, fm, ftrl, metrics
+from riskloom.operators import encode, fm, ftrl, metrics, recommend
 from riskloom.plans import inputs
-from riskloom.session import fresh_dir
+from riskloom.session import fresh_dir, written
 from riskloom.sources.schemas import HEALTH_FEATURES
 
 SEED = 2018
@@ -141,35 +141,54 @@ SELECT user_id, item_id, split, ts, CAST(rating - (SELECT min(rating) FROM user_
 """
 
 
-def _rating_model(spark: SparkSession, base_dir: str):
-    """One-hot rating vectors and an FM fit to base ratings centred on their mean.
-
-    The model predicts ``mean + FM(x)``; centring lets the factors and weights
-    start near their optimum scale instead of first learning the mean.
-    """
-    r = inputs.user_ratings(spark, base_dir)
-    vec = encode.one_hot_vectors(r, stored_vocabulary(spark, base_dir), RATING_FIELDS).cache()
-    base = vec.where("split = 'base'")
-    mean = base.agg(F.avg("rating")).first()[0]
-    model = fm.fit_fm_regressor(base.withColumn("label", F.col("rating") - F.lit(mean)),
-                                "features", "label", factor_size=10, max_iter=100, step_size=0.01,
-                                reg=0.1, seed=SEED)
-    return vec, model, mean
+def _rating_model(spark: SparkSession, base_dir: str) -> tuple[DataFrame, recommend.RatingModel]:
+    """All ratings with the one-hot indexes ``user`` and ``item``, and an FM of 10 factors fit to the base rows."""
+    coded = encode.encode_with_vocabulary(inputs.user_ratings(spark, base_dir), stored_vocabulary(spark, base_dir), RATING_FIELDS)
+    coded = written(coded.withColumnsRenamed({"user_id_index": "user", "item_id_index": "item"}), "coded-ratings")
+    return coded, recommend.fit_ratings(coded.where("split = 'base'"), seed=SEED)
 
 
 def fm_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted rating of every test row from an FM (10 factors) fit on one-hot base rows."""
-    vec, model, mean = _rating_model(spark, base_dir)
-    pred = model.transform(vec.where("split = 'test'"))
-    return pred.select("user_id", "item_id", "ts", (F.col("prediction") + F.lit(mean)).alias("prediction"))
+    coded, model = _rating_model(spark, base_dir)
+    return model.predict(coded.where("split = 'test'")).select("user_id", "item_id", "ts", "prediction")
 
 
 def fm_ratings_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test RMSE of the rating FM and the number of test rows."""
-    vec, model, mean = _rating_model(spark, base_dir)
-    pred = model.transform(vec.where("split = 'test'")).withColumn("prediction", F.col("prediction") + F.lit(mean))
-    return metrics.rmse(pred, "rating", "prediction").select(F.col("rmse").alias("test_rmse"),
-                                                            F.col("n").alias("n_test"))
+    coded, model = _rating_model(spark, base_dir)
+    found = metrics.rmse(model.predict(coded.where("split = 'test'")), "rating", "prediction")
+    return found.select(F.col("rmse").alias("test_rmse"), F.col("n").alias("n_test"))
+
+
+def _recommended(coded: DataFrame, model: recommend.RatingModel) -> DataFrame:
+    base = coded.where("split = 'base'")
+    ids = [base.select(side, F.col(f"{side}_id").cast("long")).distinct() for side in ("user", "item")]
+    # Indexes follow the order of ids, so ties go to the smaller item_id.
+    best = recommend.top_items(model.user, model.item, base.select("user", "item"))
+    return best.join(ids[0], "user").join(ids[1], "item").select(
+        "user_id", "rank", "item_id", (F.col("score") + model.mean).alias("prediction"))
+
+
+def top_item_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten items not yet rated that the rating FM predicts highest, for every rater."""
+    return _recommended(*_rating_model(spark, base_dir))
+
+
+def recommendation_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many liked test items the model's ten find, and how many the ten most rated items do."""
+    coded, model = _rating_model(spark, base_dir)
+    pairs = coded.select(F.col("user_id").alias("user"), F.col("item_id").alias("item"), "split", "rating")
+    base = pairs.where("split = 'base'").select("user", "item").distinct()
+    users = base.select("user").distinct()
+    liked = pairs.where("split = 'test' and rating >= 4").select("user", "item").distinct().join(users, "user", "left_semi")
+    nothing = F.array(F.lit(0.0))
+    popular = recommend.top_items(users.select("user", F.lit(0.0).alias("w"), nothing.alias("v")),
+                                  base.groupBy("item").agg(F.count("*").cast("double").alias("w")).withColumn("v", nothing), base)
+    chosen = _recommended(coded, model).withColumnsRenamed({"user_id": "user", "item_id": "item"})
+    rows = [recommend.ranking_quality(lists, liked).select(F.lit(name).alias("recommender"), "*")
+            for name, lists in (("model", chosen), ("popular", popular))]
+    return rows[0].union(rows[1])
 
 
 def rating_examples(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:

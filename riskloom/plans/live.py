@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.plans import inputs
 from riskloom.session import fresh_dir
 from riskloom.sources.tables import table_path
-from riskloom.streaming import activity, upsert
+from riskloom.streaming import activity, gaps, upsert
 
 
 def streaming_daily_activity(spark: SparkSession, base_dir: str, work_dir: str | None = None,
@@ -39,7 +39,24 @@ def streaming_transaction_totals(spark: SparkSession, base_dir: str, work_dir: s
 def feature_table_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-account operation features merged one (split, day) batch at a time, in day order."""
     root = work_dir or fresh_dir(spark, "feature-table")
-    return upsert.merge_all(spark, root, inputs.operations(spark, base_dir))
+    upsert.merge_all(spark, root, inputs.operations(spark, base_dir))
+    return upsert.feature_table(spark, root)
+
+
+def feature_table_upsert_transactions(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per-account features of operations and payments, both logs merged one (split, day) batch at a time."""
+    root = work_dir or fresh_dir(spark, "account-features")
+    return upsert.merge_all(spark, root, inputs.operations(spark, base_dir), inputs.transactions(spark, base_dir))
+
+
+def streaming_event_gaps(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Seconds since the previous and to the next event of the same account and log, kept by a stream."""
+    work = work_dir or fresh_dir(spark, "event-gaps")
+    query = gaps.start_event_gaps(spark, table_path(base_dir, "operations"), table_path(base_dir, "transactions"),
+                                  f"{work}/table", f"{work}/checkpoint", max_files_per_trigger)
+    query.awaitTermination()
+    return gaps.event_gaps_table(spark, f"{work}/table")
 
 
 STREAMING_DAILY_ACTIVITY_SQL = """
@@ -58,3 +75,13 @@ FEATURE_TABLE_UPSERT_SQL = """
 SELECT uid, count(*) AS n_ops, count(DISTINCT device_code1) AS n_device_code1,
   min(day) AS first_day, max(day) AS last_day FROM operations GROUP BY uid
 """
+
+FEATURE_TABLE_UPSERT_TRANSACTIONS_SQL = """
+WITH o AS (
+  SELECT uid, count(*) AS n_ops, count(DISTINCT device_code1) AS n_device_code1,
+    min(day) AS first_day, max(day) AS last_day FROM operations GROUP BY uid),
+t AS (
+  SELECT uid, count(*) AS n_trans,
+    coalesce(sum(trans_amt) FILTER (WHERE NOT isnan(trans_amt)), 0) AS amt_sum FROM transactions GROUP BY uid)
+SELECT * FROM o FULL JOIN t USING (uid)
+"""

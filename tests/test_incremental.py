@@ -6,12 +6,14 @@ import os
 import uuid
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from compare import assert_same
 from table_dirs import odd_dir
-from riskloom.plans import live
+from riskloom.plans import behaviour, live
+from riskloom.sources.schemas import OPERATIONS, TRANSACTIONS
 from riskloom.sources.tables import read_table
-from riskloom.streaming import activity, upsert
+from riskloom.streaming import activity, gaps, upsert
 
 
 def _fresh(scratch: str, name: str) -> str:
@@ -116,3 +118,58 @@ def test_feature_table_upsert_on_odd_tables(spark, scratch):
     assert_same(live.feature_table_upsert(spark, odd_dir(), _fresh(scratch, "upsert-odd")),
                 live.FEATURE_TABLE_UPSERT_SQL, odd_dir())
     assert os.path.isdir(odd_dir())
+
+
+def test_merge_of_both_logs_on_odd_tables(spark, scratch):
+    assert_same(live.feature_table_upsert_transactions(spark, odd_dir(), _fresh(scratch, "upsert-both")),
+                live.FEATURE_TABLE_UPSERT_TRANSACTIONS_SQL, odd_dir())
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
+    rows = [(uid, 1, "a", "train") for uid in range(40)] + [(7, 2, "b", "train")]
+    ops = spark.createDataFrame(rows, "uid long, day int, device_code1 string, split string")
+    payments = [(7, 2, "train", 2.5), (7, 2, "train", None), (99, 2, "train", float("nan"))]
+    trans = spark.createDataFrame(payments, "uid long, day int, split string, trans_amt double")
+    root = _fresh(scratch, "buckets")
+    upsert.merge_batch(spark, root, ops, upsert.Batch("train", 1), trans, buckets=8)
+    upsert.merge_batch(spark, root, ops, upsert.Batch("train", 2), trans)
+    first, second = upsert.committed(spark, root)
+    assert len(first.written) == 8 and len(second.written) <= 2 and second.buckets == 8
+    got = {r["uid"]: tuple(r)[1:] for r in upsert.account_features(spark, root).collect()}
+    assert len(got) == 41
+    assert got[7] == (2, 2, 1, 2, 2, 2.5)
+    assert got[8] == (1, 1, 1, 1, None, None)
+    assert got[99] == (None, None, None, None, 1, 0.0)
+    before = {r["uid"]: r["n_ops"] for r in upsert.account_features(spark, root, version=1).collect()}
+    assert before == {uid: 1 for uid in range(40)}
+
+
+def test_streamed_gaps_equal_batch_gaps_in_any_order_and_after_a_restart(spark, scratch):
+    ops = read_table(spark, odd_dir(), "operations")
+    trans = read_table(spark, odd_dir(), "transactions")
+    work = _fresh(scratch, "gaps")
+    paths = f"{work}/ops", f"{work}/trans", f"{work}/table", f"{work}/checkpoint"
+    # Later days and odd hours come first; the rest arrives late, between events already written.
+    early = "day > 15 or substr(time, 5, 1) in ('1', '3', '5', '7', '9')"
+    for arrived in (early, f"not coalesce({early}, false)"):
+        ops.where(arrived).repartition(2).write.mode("append").parquet(paths[0])
+        trans.where(arrived).write.mode("append").parquet(paths[1])
+        gaps.start_event_gaps(spark, *paths, max_files_per_trigger=1).awaitTermination()
+    assert_same(gaps.event_gaps_table(spark, paths[2]), behaviour.EVENT_GAPS_SQL, odd_dir())
+
+
+def test_a_late_event_corrects_both_neighbours(spark, scratch):
+    work = _fresh(scratch, "late")
+    paths = f"{work}/ops", f"{work}/trans", f"{work}/table", f"{work}/checkpoint"
+    spark.createDataFrame([], TRANSACTIONS).write.parquet(paths[1])
+    expected = {("00:00:10", "00:00:45"): [(None, -35), (35, None)],
+                ("00:00:15",): [(None, -5), (5, -30), (30, None)],
+                ("00:00:15", "bad"): [(None, -5), (5, 0), (0, -30), (30, None)]}
+    for times, result in expected.items():
+        rows = spark.createDataFrame([(1, 3, t, "train") for t in times], "uid long, day int, time string, split string")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in OPERATIONS if f.name not in rows.columns]
+        rows.select("*", *missing).write.mode("append").parquet(paths[0])
+        gaps.start_event_gaps(spark, *paths).awaitTermination()
+        got = gaps.event_gaps_table(spark, paths[2]).collect()
+        assert sorted(((r["before_time"], r["next_time"]) for r in got), key=lambda g: (g[0] is not None, g[1] is None, g)) \
+            == sorted(result, key=lambda g: (g[0] is not None, g[1] is None, g))

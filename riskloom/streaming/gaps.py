@@ -39,7 +39,10 @@ def _add(instants: np.ndarray, counts: np.ndarray, more: np.ndarray, n: np.ndarr
 
 
 def place_events(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Put a day's new events in their places; yield the instants that changed and their neighbours."""
+    """Put a day's new events in their places; yield the instants that changed and their neighbours.
+
+    The first and the last instant of the day name themselves as the neighbour that they lack.
+    """
     none = np.empty(0, np.int64)
     arrived, n = none, none
     for chunk in chunks:
@@ -50,9 +53,9 @@ def place_events(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
     changed = np.isin(instants, arrived)
     changed[1:] |= np.isin(instants[:-1], arrived)
     changed[:-1] |= np.isin(instants[1:], arrived)
-    at = pd.Series(instants, dtype="Int64")
-    rows = pd.DataFrame({"log": key[0], "uid": key[1], "time_stamp": at, "n": counts,
-                         "previous": at.shift(1), "following": at.shift(-1)})
+    rows = pd.DataFrame({"log": key[0], "uid": key[1], "time_stamp": instants, "n": counts,
+                         "previous": np.append(instants[:1], instants[:-1]),
+                         "following": np.append(instants[1:], instants[-1:])})
     yield rows[changed]
 
 
@@ -82,12 +85,12 @@ def event_gaps_table(spark: SparkSession, table_path: str) -> DataFrame:
     Only the edges of days are sorted per account, two rows a day at most.
     """
     instants = current_table(spark, table_path, KEYS, VALUES)
-    edge = F.col("previous").isNull() | F.col("following").isNull()
+    first, last = F.col("previous") == F.col("time_stamp"), F.col("following") == F.col("time_stamp")
     in_order = Window.partitionBy("log", "uid").orderBy("time_stamp")
-    edges = instants.where(edge).select(
-        *KEYS, "n", F.coalesce("previous", F.lag("time_stamp").over(in_order)).alias("previous"),
-        F.coalesce("following", F.lead("time_stamp").over(in_order)).alias("following"))
-    placed = instants.where(~edge).unionByName(edges)
+    edges = instants.where(first | last).select(
+        *KEYS, "n", F.when(first, F.lag("time_stamp").over(in_order)).otherwise(F.col("previous")).alias("previous"),
+        F.when(last, F.lead("time_stamp").over(in_order)).otherwise(F.col("following")).alias("following"))
+    placed = instants.where(~(first | last)).unionByName(edges)
     repeats = placed.select("*", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("i"))
     at = F.col("time_stamp")
     return repeats.select(

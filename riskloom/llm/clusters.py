@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from riskloom.operators.components import connected_components
 from riskloom.llm.tables import written
 
+#: Rows of one key whose signatures a task compares; it holds no more of them at a time than these and a batch.
+KEY_ROWS = 10_000
+
 
 def spread(links, count: int) -> Iterator[tuple[int, int]]:
     """A tree over each set of connected items; ``links(i, others)`` says which of ``others`` link to ``i``.
@@ -41,52 +44,56 @@ def candidate_clusters(rows: DataFrame, similar: Callable[[np.ndarray, np.ndarra
     ``rows`` has key, node (both long) and signature (64-bit numbers as
     binary); ``similar(one, many)`` says which of many signatures may belong to
     items similar to that of one.  Rows are sorted by key and node, so a very
-    common key is spread over tasks.  The part of a key that a batch holds is
-    connected by signatures; where a key may go on in the next batch, all of
-    its part is connected.
+    common key is spread over tasks.  The items of a key are connected by
+    signatures.  Only those of a task's first and last key, which other tasks
+    may hold too, and of keys with over ``KEY_ROWS`` rows are all connected.
     """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, last_id = None, None
+        held, undivided = None, None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            signature = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint64).reshape(len(key), -1)
-            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            ends = np.append(starts[1:], len(key))
-            a, b, shared = [], [], []
-            if last_key is not None and last_key == key[0]:
-                a.append(last_id)
-                b.append(node[0])
-            elif last_key is not None:
-                shared.append((last_key, last_id))
-            for first, end in {(0, int(ends[0])), (int(starts[-1]), len(key))}:
-                a += node[first:end - 1].tolist()
-                b += node[first + 1:end].tolist()
-            if last_key is None:
-                shared.append((key[0], node[0]))
-            for first, end in zip(starts[1:-1].tolist(), ends[1:-1].tolist()):
-                if end - first > 1:
-                    some, of = signature[first:end], node[first:end]
-                    for i, j in spread(lambda i, others: similar(some[i], some[others]), end - first):
-                        a.append(of[i])
-                        b.append(of[j])
-            last_key, last_id = key[-1], node[-1]
-            yield _edge_batch(a, b, shared)
-        if last_key is not None:
-            yield _edge_batch([], [], [(last_key, last_id)])
+            signature = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+            part = batch.column(0).to_numpy(), batch.column(1).to_numpy(), signature
+            undivided = part[0][0] if held is None else undivided
+            part = part if held is None else tuple(np.concatenate(both) for both in zip(held, part))
+            last = int(np.searchsorted(part[0], part[0][-1]))
+            if len(part[0]) - last > KEY_ROWS:
+                yield _edges(*(column[:last] for column in part), undivided, similar)
+                undivided = part[0][-1]
+                yield _edges(*(column[last:] for column in part), undivided, similar)
+                last = len(part[0])
+            else:
+                yield _edges(*(column[:last] for column in part), undivided, similar)
+            held = tuple(column[last:] for column in part)
+        if held is not None and len(held[0]):
+            yield _edges(*held, held[0][0], similar)
 
     found = written(rows.select("key", "node", "signature").repartitionByRange("key", "node")
                     .sortWithinPartitions("key", "node").mapInArrow(link, "a long, b long, key long"), "candidates")
-    ends = found.where("key is not null")  # at most a few rows of each task
+    ends = found.where("key is not null")  # a few rows of each task, and one for each part of a very common key
     return written(connected_components(found.where("key is null").select("a", "b").union(
         ends.join(ends.groupBy("key").agg(F.min("a").alias("first")), "key").select("a", "first"))), "clusters")
 
 
-def _edge_batch(a: list, b: list, shared: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([*a, *(n for _, n in shared)], pa.int64()),
-                            pa.array([*b, *(None for _ in shared)], pa.int64()),
-                            pa.array([*(None for _ in a), *(k for k, _ in shared)], pa.int64())],
+def _edges(key: np.ndarray, node: np.ndarray, signature: np.ndarray, undivided: int,
+           similar: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.RecordBatch:
+    """Edges (a, b) among the rows of each key; also (a, key) for the key ``undivided``, all of whose rows are connected."""
+    a, b, shared = [], [], []
+    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.empty(0, int)
+    for first, end in zip(starts.tolist(), [*starts[1:].tolist(), len(key)]):
+        of = node[first:end]
+        if key[first] == undivided:
+            a += of[:-1].tolist()
+            b += of[1:].tolist()
+            shared.append(of[0])
+        elif end - first > 1:
+            some = signature[first:end]
+            for i, j in spread(lambda i, others: similar(some[i], some[others]), end - first):
+                a.append(of[i])
+                b.append(of[j])
+    return pa.record_batch([pa.array([*a, *shared], pa.int64()), pa.array([*b, *(None for _ in shared)], pa.int64()),
+                            pa.array([*(None for _ in a), *(undivided for _ in shared)], pa.int64())],
                            names=["a", "b", "key"])
 
 

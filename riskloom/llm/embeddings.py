@@ -9,6 +9,7 @@ share filters; those that do are compared by exact cosine.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +22,13 @@ from riskloom.llm.clusters import candidate_clusters, comparison_blocks, spread
 from riskloom.operators.components import connected_components
 from riskloom.llm.tables import written
 
-#: Rotations, directions per half, and the share of its best filter's score at which a vector is within a cap.
-#: Of 4,000 pairs at a cosine of 0.9 in 64 dimensions, all shared a filter.
+#: Rotations, least directions per half, and the share of its best filter's score at which a vector is within a cap.
+#: Of 1,500 pairs at a cosine of 0.9 in 64 dimensions, all shared a filter, with 512, 2,048 and 6,000 directions.
 CODES, DIRECTIONS, CAP = 6, 512, 0.93
-SIGN_BITS = 128
+#: Vectors for which the least directions suffice; beyond, filters grow in number with the vectors.
+FEW_VECTORS = 50_000
+#: With 512 signs, chance makes no chains of vectors far below the cosine asked for.
+SIGN_BITS = 512
 #: Rows of vectors that one task compares at a time.
 BLOCK_VECTORS = 4_000
 
@@ -32,12 +36,12 @@ BLOCK_VECTORS = 4_000
 class CapFilters:
     """The filters for vectors of one dimension; the same in every task."""
 
-    def __init__(self, dimension: int):
+    def __init__(self, dimension: int, directions: int = DIRECTIONS):
         rng = np.random.default_rng(dimension)
         half = (dimension + 1) // 2
-        self.width = 2 * half
+        self.width, self.count = 2 * half, directions
         self.rotations = [np.linalg.qr(rng.normal(size=(self.width, self.width)))[0] for _ in range(CODES)]
-        halves = rng.normal(size=(CODES, 2, DIRECTIONS, half))
+        halves = rng.normal(size=(CODES, 2, directions, half))
         self.directions = halves / np.linalg.norm(halves, axis=-1, keepdims=True)
         self.planes = rng.normal(size=(dimension, SIGN_BITS))
 
@@ -55,7 +59,7 @@ class CapFilters:
                 some = np.flatnonzero(a + b[0] >= least)
                 many = np.searchsorted(-b, a[some] - least, side="right")
                 nth = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-                out[row].append((code * DIRECTIONS + np.repeat(some, many)) * DIRECTIONS + by[nth])
+                out[row].append((code * self.count + np.repeat(some, many)) * self.count + by[nth])
         return [np.concatenate(k) for k in out]
 
     def signs(self, vectors: np.ndarray) -> np.ndarray:
@@ -68,18 +72,25 @@ def most_different_signs(cosine: float) -> int:
     return int(np.ceil(SIGN_BITS * share + 5 * np.sqrt(SIGN_BITS * share * (1 - share))))
 
 
-def _filtered(vectors: DataFrame) -> DataFrame:
+def directions_for(count: int) -> int:
+    """Directions per half for this many vectors: their pairs, the filters, grow in proportion."""
+    return max(DIRECTIONS, math.ceil(DIRECTIONS * math.sqrt(count / FEW_VECTORS)))
+
+
+def _filtered(vectors: DataFrame, directions: int) -> DataFrame:
     """Rows (keys, node, signature) of unit vectors (node, vector)."""
     def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, CapFilters] = {}
         for whole in batches:
-            for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
+            for batch in (whole.slice(i, 250) for i in range(0, whole.num_rows, 250)):
                 raw = [np.frombuffer(v, np.float64) for v in batch.column(1).to_pylist()]
                 keys: list = [None] * len(raw)
                 signs: list = [None] * len(raw)
                 sizes = np.array([len(v) for v in raw])
                 for size in set(sizes.tolist()):
-                    caps = known.setdefault(size, CapFilters(size)) if size not in known else known[size]
+                    if size not in known:
+                        known[size] = CapFilters(size, directions)
+                    caps = known[size]
                     at = np.flatnonzero(sizes == size)
                     some = np.stack([raw[i] for i in at])
                     for i, k, s in zip(at, caps.keys(some), caps.signs(some)):
@@ -134,6 +145,13 @@ def _compare(cosine: float):
     return compare
 
 
+def vector_clusters(vectors: DataFrame, cosine: float) -> DataFrame:
+    """Clusters (node, component) of unit vectors (node, vector) that share a filter and most signs."""
+    most = most_different_signs(cosine)
+    rows = _filtered(vectors, directions_for(vectors.count())).select(F.explode("keys").alias("key"), "node", "signature")
+    return candidate_clusters(rows, lambda one, many: np.bitwise_count(one ^ many).sum(axis=-1) <= most)
+
+
 def near_embeddings(table: DataFrame, cosine: float = 0.9) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine`` and group them, directly or through others.
 
@@ -147,9 +165,7 @@ def near_embeddings(table: DataFrame, cosine: float = 0.9) -> DataFrame:
     vectors = written(_unit_vectors(table), "unit-vectors")
     classes = written(vectors.where("vector is not null").groupBy("vector")
                       .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vector-classes")
-    most = most_different_signs(cosine)
-    rows = _filtered(classes.select("node", "vector")).select(F.explode("keys").alias("key"), "node", "signature")
-    clusters = candidate_clusters(rows, lambda one, many: np.bitwise_count(one ^ many).sum(axis=-1) <= most)
+    clusters = vector_clusters(classes.select("node", "vector"), cosine)
     blocks = comparison_blocks(clusters.withColumn("size", F.lit(1)), BLOCK_VECTORS, alone=True)
     found = written(blocks.join(classes, "node")
                     .select("component", F.explode("blocks").alias("block"), "part", "node", "copies", "vector")

@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from riskloom.llm import (
-    decontaminate, embeddings, licenses, minhash, packing, quality, token_counts, token_files, toxicity,
+    clusters, decontaminate, embeddings, licenses, minhash, packing, quality, token_counts, token_files, toxicity,
     url_rules,
 )
 from riskloom.llm.token_ids import TextEncoder, read_definition
@@ -234,6 +234,27 @@ def test_embedding_links_equal_all_pairs(spark):
     assert {r.vec_id: r.component_id for r in found} == components_of(range(len(vectors + odd)), links)
 
 
+def test_clusters_of_embeddings_do_not_grow_with_the_table(spark):
+    """Random vectors are no near-duplicates, so none may be gathered with many others to be compared."""
+    vectors = np.random.default_rng(5).normal(size=(20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    rows = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(vectors)], "node long, vector binary")
+    found = embeddings.vector_clusters(rows, 0.9)
+    largest = found.groupBy("component").count().agg({"count": "max"}).first()[0]
+    assert (largest or 0) < 300
+
+
+def test_keys_over_several_batches_lose_no_candidate(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "KEY_ROWS", 30)
+    rng = np.random.default_rng(6)
+    rows = [(int(key), node, int(node % 7).to_bytes(8, "little"))
+            for node in range(600) for key in set(rng.choice([1, 2, *range(3, 300)], 3, p=[.2, .1, *[.7 / 297] * 297]))]
+    table = spark.createDataFrame(rows, "key long, node long, signature binary")
+    found = {r.node: r.component for r in clusters.candidate_clusters(table, lambda one, many: (one == many).all(axis=-1)).collect()}
+    for (k, a, s), (l, b, t) in combinations(rows, 2):
+        assert k != l or s != t or a == b or found[a] == found[b]
+
+
 def test_block_decisions_reach_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [(0, "http://bad.example.com/x", None), (1, "https://other.example.org/y", link.format("http://BAD.example.com/x#a")),

@@ -25,7 +25,7 @@ from riskloom.functions.scalars import nan_to_null
 from riskloom.operators import aggregates as agg
 from riskloom.operators import boosting, clean, metrics, profile, splits, temporal
 from riskloom.plans import inputs, logs
-from riskloom.plans.behaviour import valid_events
+from riskloom.plans.behaviour import temporal_features
 from riskloom.session import fresh_dir, written
 from riskloom.sources import sinks
 from riskloom.sources.ingest import log_derived
@@ -126,8 +126,7 @@ def risk_feature_table_composite(spark: SparkSession, base_dir: str) -> DataFram
 
 def _temporal_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Temporal features of both logs side by side, per (split, uid), prefixed by log."""
-    rows = inputs.stacked_logs(spark, base_dir, ("uid", "day", "time", "split"))
-    t = temporal.temporal_features(rows, valid_events(spark, base_dir), ["log", "split", "uid"])
+    t = temporal_features(spark, base_dir)
     aggs = [F.max(F.when(F.col("log") == lg, F.col(c))).alias(f"{lg}_{c}")
             for lg in ("op", "trans") for c in temporal.TEMPORAL_FEATURES]
     return t.groupBy("split", "uid").agg(*aggs)

@@ -56,6 +56,11 @@ def log_derived(year: int = 2018, tz: str = "UTC") -> dict[str, Column]:
     return {"month": month, "time_stamp": event_epoch("day", "time", month, year, tz)}
 
 
+def valid_time_stamp() -> Column:
+    """``time_stamp`` of a log row that passes the checks, null for any other."""
+    return F.when(_reason(log_checks()).isNull(), log_derived()["time_stamp"])
+
+
 def validate_operations(df: DataFrame, year: int = 2018, tz: str = "UTC") -> Ingested:
     """Valid operation rows (day 1-31, known split, exact HH:MM:SS) with month and epoch."""
     return split_valid(df, log_checks(), log_derived(year, tz))

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans import inputs
+from riskloom.plans.ingest import _EPOCH_SQL, _VALID_LOG_SQL
 from riskloom.session import fresh_dir
 from riskloom.sources.tables import table_path
-from riskloom.streaming import activity, gaps, upsert
+from riskloom.streaming import activity, devices, gaps, upsert
 
 
 def streaming_daily_activity(spark: SparkSession, base_dir: str, work_dir: str | None = None,
@@ -59,6 +60,25 @@ def streaming_event_gaps(spark: SparkSession, base_dir: str, work_dir: str | Non
     return gaps.event_gaps_table(spark, f"{work}/table")
 
 
+def streaming_shared_devices(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Devices that more than one account has used, with the time of the second, kept by a stream."""
+    work = work_dir or fresh_dir(spark, "shared-devices")
+    query = devices.start_shared_devices(spark, table_path(base_dir, "operations"), table_path(base_dir, "transactions"),
+                                         f"{work}/table", f"{work}/checkpoint", max_files_per_trigger)
+    query.awaitTermination()
+    return devices.shared_devices_table(spark, f"{work}/table")
+
+
+STREAMING_SHARED_DEVICES_SQL = f"""
+WITH e AS (SELECT device_code1, uid, {_EPOCH_SQL} AS t FROM operations {_VALID_LOG_SQL}
+           UNION ALL SELECT device_code1, uid, {_EPOCH_SQL} FROM transactions {_VALID_LOG_SQL}),
+f AS (SELECT device_code1, uid, min(t) AS t FROM e WHERE trim(device_code1) <> '' GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY device_code1 ORDER BY t, uid) AS k FROM f)
+SELECT device_code1, count(*) AS accounts, min(t) FILTER (WHERE k = 2) AS shared_at
+FROM r GROUP BY device_code1 HAVING count(*) > 1
+"""
+
 STREAMING_DAILY_ACTIVITY_SQL = """
 SELECT uid, split, day, count(*) AS n, count(*) FILTER (WHERE success = 1) AS n_success,
   max(time COLLATE "C") AS last_time FROM operations GROUP BY uid, split, day

@@ -171,13 +171,13 @@ def _params(**settings) -> boosting.TreeParams:
 THOROUGH = dict(step_size=0.05, patience=100, subsample=0.8, feature_share=0.7, chunk=50)
 
 
-def _report(spark: SparkSession, name: str, table: DataFrame, folder: str) -> None:
+def report_table(name: str, table: DataFrame, folder: str) -> None:
     """Write a table that a job reports besides its result; the log says where."""
     table.write.parquet(f"{folder}/{name}")
     log.warning("%s written to %s/%s", name, folder, name)
 
 
-def _score_file(spark: SparkSession, scores: DataFrame, base_dir: str, metric: float | None, name: str, folder: str) -> DataFrame:
+def score_file(spark: SparkSession, scores: DataFrame, base_dir: str, metric: float | None, name: str, folder: str) -> DataFrame:
     """The template with its scores (uid, tag), written as CSV to a folder named with the metric."""
     filled = sinks.fill_template(inputs.score_template(spark, base_dir), scores)
     path = sinks.write_scores(filled, folder, metric if metric is not None else float("nan"), name)
@@ -199,7 +199,7 @@ def _fits(spark: SparkSession, fitted: boosting.Boosted) -> DataFrame:
     return spark.createDataFrame([(m.held, m.best, m.best_value) for m in fitted.models], "fold int, trees int, value double")
 
 
-def _quality(spark: SparkSession, scored: DataFrame) -> DataFrame:
+def score_quality(spark: SparkSession, scored: DataFrame) -> DataFrame:
     """Weighted TPR and AUC of the scores in ``probability``."""
     points = metrics.roc_points(scored, "probability", "tag")
     return spark.createDataFrame([(metrics.weighted_tpr(points).first()["weighted_tpr"], metrics.auc_value(scored, "probability", "tag"))],
@@ -219,12 +219,12 @@ def _score_by_folds(spark: SparkSession, base_dir: str, table: DataFrame, name:
     p = prepare(table)
     fitted = _fold_models(p, tree)
     oof = written(_out_of_fold(p, fitted), "out-of-fold")
-    quality = _quality(spark, oof)
+    quality = score_quality(spark, oof)
     for report, rows in {"out_of_fold": oof, "quality": quality, "fits": _fits(spark, fitted),
                          "importance": fitted.importance(spark)}.items():
-        _report(spark, report, rows, folder)
+        report_table(report, rows, folder)
     scores = fitted.score(p.template, "uid").select("uid", boosting.mean_score().alias("tag"))
-    return _score_file(spark, scores, base_dir, quality.first()["weighted_tpr"], name, folder)
+    return score_file(spark, scores, base_dir, quality.first()["weighted_tpr"], name, folder)
 
 
 def risk_scores_auto(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
@@ -262,12 +262,12 @@ def risk_scores_null_aware(spark: SparkSession, base_dir: str, folder: str | Non
     p = prepare(risk_feature_table_null_aware(spark, base_dir))
     found, refit = _holdout_fit(p)
     held = found.score(p.labelled.where("held = 1"), "uid", "tag").withColumn("probability", boosting.mean_score())
-    quality = _quality(spark, held)
+    quality = score_quality(spark, held)
     for report, rows in {"quality": quality, "fits": _fits(spark, found), "importance": refit.importance(spark),
                          "null_shares": logs.column_null_profile(spark, base_dir)}.items():
-        _report(spark, report, rows, folder)
+        report_table(report, rows, folder)
     scores = refit.score(p.template, "uid").select("uid", boosting.mean_score().alias("tag"))
-    return _score_file(spark, scores, base_dir, quality.first()["weighted_tpr"], "risk_null_aware", folder)
+    return score_file(spark, scores, base_dir, quality.first()["weighted_tpr"], "risk_null_aware", folder)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -281,7 +281,7 @@ def gbt_fit_predict(spark: SparkSession, base_dir: str, n_trees: int = 60, folde
     """
     p = prepare(risk_feature_table_auto(spark, base_dir))
     fitted = boosting.fit_trees(p.labelled, p.features, "tag", "uid", n_trees, _params(), "held", [1])
-    _report(spark, "model", fitted.table(spark), folder or fresh_dir(spark, "gbt-fit"))
+    report_table("model", fitted.table(spark), folder or fresh_dir(spark, "gbt-fit"))
     return fitted.score(p.labelled.where("held = 1"), "uid").select("uid", boosting.mean_score().alias("probability"))
 
 
@@ -294,7 +294,7 @@ def gbt_early_stop_refit(spark: SparkSession, base_dir: str, folder: str | None
     p = prepare(risk_feature_table_auto(spark, base_dir))
     found, refit = _holdout_fit(p)
     scores = refit.score(p.template, "uid").select("uid", boosting.mean_score().alias("probability"))
-    _report(spark, "template_scores", scores, folder or fresh_dir(spark, "gbt-refit"))
+    report_table("template_scores", scores, folder or fresh_dir(spark, "gbt-refit"))
     return _fits(spark, found).select(F.col("trees").alias("best_iteration"), F.col("value").alias("holdout_auc"))
 
 
@@ -305,7 +305,7 @@ def cv_oof_predict(spark: SparkSession, base_dir: str, folder: str | None = None
     """
     p = prepare(risk_feature_table_auto(spark, base_dir))
     fitted = _fold_models(p, _params())
-    _report(spark, "fits", _fits(spark, fitted), folder or fresh_dir(spark, "cv-oof"))
+    report_table("fits", _fits(spark, fitted), folder or fresh_dir(spark, "cv-oof"))
     return _out_of_fold(p, fitted).drop("tag")
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import event_epoch, is_clock_time, nan_to_null, split_month
-from riskloom.sources.schemas import HEALTH_FEATURES
-from riskloom.sources.tables import read_table
+from riskloom.sources.schemas import HEALTH_FEATURES, SCHEMAS
+from riskloom.sources.tables import BROKEN_LINE, read_csv_table, read_table
 
 
 @dataclass
@@ -113,3 +113,18 @@ def ingest_table(spark: SparkSession, base_dir: str, name: str, out_dir: str) ->
     raw = read_table(spark, base_dir, name)
     result = VALIDATORS[name](raw)
     return write_ingested(result, f"{out_dir}/{name}_clean", f"{out_dir}/{name}_quarantine")
+
+
+def ingest_csv(spark: SparkSession, path: str, name: str, out_dir: str, header: bool = True, sep: str = ",") -> Ingested:
+    """Read delimited text as the table ``name``, validate it, write clean and quarantine tables.
+
+    A line that does not parse goes to the quarantine with its text in
+    ``broken_line`` and the reason ``unparsable_line``; other rejected rows have
+    no text there.  Every line but headers and empty ones is in one table.
+    """
+    lines = read_csv_table(spark, path, SCHEMAS[name], header, sep, broken_lines=True)
+    parsed = VALIDATORS[name](lines.where(F.col(BROKEN_LINE).isNull()))
+    broken = lines.where(F.col(BROKEN_LINE).isNotNull()).withColumn("reason", F.lit("unparsable_line"))
+    clean = parsed.clean.drop(BROKEN_LINE)
+    return write_ingested(Ingested(clean, parsed.quarantine.unionByName(broken)),
+                          f"{out_dir}/{name}_clean", f"{out_dir}/{name}_quarantine")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from riskloom.sources.schemas import SCHEMAS
 
@@ -45,16 +45,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return check_schema(df, SCHEMAS[name], name)
 
 
+BROKEN_LINE = "broken_line"
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType, header: bool = True,
-                   sep: str = ",") -> DataFrame:
+                   sep: str = ",", broken_lines: bool = False) -> DataFrame:
     """Read delimited text with a declared schema; empty fields are missing values.
 
     Covers headered CSV logs and headerless tab-separated files alike.  Rows that
     do not parse under the schema become nulls rather than failing the job, and
-    the schema is never inferred, so a scan touches the data only once.
+    the schema is never inferred, so a scan touches the data only once.  With
+    ``broken_lines`` a column of that kind holds the whole text of a line that
+    has too few or too many fields, or one of the wrong type, and null otherwise.
     """
+    reader = spark.read
+    if broken_lines:  # every field is parsed, whichever columns a job selects
+        schema = StructType([*schema.fields, StructField(BROKEN_LINE, StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", BROKEN_LINE).option("columnPruning", False)
     return (
-        spark.read.option("header", header).option("sep", sep).option("mode", "PERMISSIVE")
+        reader.option("header", header).option("sep", sep).option("mode", "PERMISSIVE")
         .option("emptyValue", None).option("nullValue", "")
         .schema(schema).csv(path)
     )
@@ -66,8 +75,6 @@ def read_labeled_csv(spark: SparkSession, path: str, n_features: int, sep: str =
     Every line is data; none is taken as a header.  Returns
     ``(features array<double>, label int)``.
     """
-    from pyspark.sql.types import DoubleType, StructField
-
     fields = [StructField(f"c{i}", DoubleType(), True) for i in range(n_features + 1)]
     raw = read_csv_table(spark, path, StructType(fields), header=False, sep=sep)
     cols = [F.col(f"c{i}") for i in range(n_features)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from table_dirs import odd_dir
 from riskloom.sources import ingest, sinks
-from riskloom.sources.schemas import OPERATIONS
+from riskloom.sources.schemas import OPERATIONS, SCHEMAS
 from riskloom.sources.tables import SchemaMismatch, check_schema, read_csv_table, read_labeled_csv, read_table
 
 
@@ -68,3 +68,16 @@ def test_score_sink_matches_by_key_and_names_the_folder(spark, scratch):
     assert path.endswith("scores_0.4321")
     back = spark.read.option("header", True).schema("uid long, tag double").csv(path)
     assert back.count() == 3
+
+
+def test_broken_lines_are_quarantined_with_their_text(spark, scratch):
+    # Deliberately corrupted ratings, made up for this test.
+    lines = ["1\t10\t4\t100\tbase", "2\t11\tfive\t100\tbase", "3\t12", "4\t13\t9\t100\ttest", "5\t14\t5\t100\ttest\textra", "6\t15\t1\t100\ttest"]
+    path = f"{scratch}/broken-ratings"
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(path)
+    result = ingest.ingest_csv(spark, path, "user_ratings", f"{scratch}/broken-out", header=False, sep="\t")
+    assert sorted(r.user_id for r in result.clean.collect()) == [1, 6]
+    rejected = {(r.reason, r.broken_line) for r in result.quarantine.collect()}
+    assert rejected == {("rating_out_of_range", None), *(("unparsable_line", lines[i]) for i in (1, 2, 4))}
+    read = read_csv_table(spark, path, SCHEMAS["user_ratings"], False, "\t", broken_lines=True)
+    assert [r.user_id for r in read.where("broken_line is null").select("user_id").collect()] == [1, 4, 6]

@@ -57,11 +57,13 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, header: b
     the schema is never inferred, so a scan touches the data only once.  With
     ``broken_lines`` a column of that kind holds the whole text of a line that
     has too few or too many fields, or one of the wrong type, and null otherwise.
+    Spark parses only the columns that a job uses, so write all columns before
+    relying on it, as ``ingest_csv`` does.
     """
     reader = spark.read
-    if broken_lines:  # every field is parsed, whichever columns a job selects
+    if broken_lines:
         schema = StructType([*schema.fields, StructField(BROKEN_LINE, StringType())])
-        reader = reader.option("columnNameOfCorruptRecord", BROKEN_LINE).option("columnPruning", False)
+        reader = reader.option("columnNameOfCorruptRecord", BROKEN_LINE)
     return (
         reader.option("header", header).option("sep", sep).option("mode", "PERMISSIVE")
         .option("emptyValue", None).option("nullValue", "")

@@ -79,5 +79,3 @@ def test_broken_lines_are_quarantined_with_their_text(spark, scratch):
     assert sorted(r.user_id for r in result.clean.collect()) == [1, 6]
     rejected = {(r.reason, r.broken_line) for r in result.quarantine.collect()}
     assert rejected == {("rating_out_of_range", None), *(("unparsable_line", lines[i]) for i in (1, 2, 4))}
-    read = read_csv_table(spark, path, SCHEMAS["user_ratings"], False, "\t", broken_lines=True)
-    assert [r.user_id for r in read.where("broken_line is null").select("user_id").collect()] == [1, 4, 6]

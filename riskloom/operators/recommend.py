@@ -72,13 +72,15 @@ def top_items(users: DataFrame, items: DataFrame, rated: DataFrame, k: int = 10)
     """
     parts, blocks = (-(-df.count() // size) or 1 for df, size in ((users, RATERS), (items, ITEMS)))
     known = rated.groupBy("user").agg(F.collect_set("item").alias("rated"))  # no longer than the list of items
-    part, block = F.pmod(F.xxhash64("user"), F.lit(parts)).alias("part"), F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")
+    # Of one type on both sides: equal numbers of different types are dealt to different tasks.
+    part, block = (F.pmod(F.xxhash64(side), F.lit(n)).cast("int").alias(name)
+                   for side, n, name in (("user", parts, "part"), ("item", blocks, "block")))
     left = users.join(known, "user", "left").select("user", "w", "v", "rated", part,
                                                     F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     right = items.select("item", "w", "v", block, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
 
     def matrix(column: pa.ChunkedArray) -> np.ndarray:
-        return np.array(column.to_pylist(), float).reshape(len(column), -1)
+        return np.array(column.to_pylist(), float)
 
     def best(raters: pa.Table, items: pa.Table) -> pa.Table:
         items = items.sort_by("item")

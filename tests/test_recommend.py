@@ -28,6 +28,24 @@ def test_best_items_equal_a_full_ranking(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Small shuffles keep all their tasks, as those of large tables do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_blocks_meet_when_spread_over_many_tasks(spark, monkeypatch, many_tasks):
+    monkeypatch.setattr(recommend, "RATERS", 7)
+    monkeypatch.setattr(recommend, "ITEMS", 2)  # so small that some blocks of items are empty
+    users = spark.createDataFrame([(u, 0.0, [1.0]) for u in range(40)], "user long, w double, v array<double>")
+    items = spark.createDataFrame([(i, float(i), [0.0]) for i in range(9)], "item long, w double, v array<double>")
+    rated = spark.createDataFrame([(u, 8) for u in range(0, 40, 2)], "user long, item long")
+    found = {(r["user"], r["rank"], r["item"]) for r in recommend.top_items(users, items, rated, 2).collect()}
+    assert found == {(u, rank, 8 - rank + u % 2) for u in range(40) for rank in (1, 2)}
+
+
 def test_quality_of_lists(spark):
     lists = spark.createDataFrame([(1, 1, 7), (1, 2, 8), (1, 3, 9), (2, 1, 7)], "user long, rank int, item long")
     liked = spark.createDataFrame([(1, 8), (1, 5), (2, 6), (3, 7)], "user long, item long")

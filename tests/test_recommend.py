@@ -64,3 +64,16 @@ def test_rating_model_beats_the_mean_and_recommends_unrated_items(spark):
     assert not rated & set(zip(lists.user_id, lists.item_id)) and not lists.duplicated(["user_id", "item_id"]).any()
     assert (lists.sort_values("rank").groupby("user_id").prediction.diff().dropna() <= 1e-9).all()
     assert lists.groupby("user_id").size().eq(10).all() and set(lists.user_id) == {u for u, _ in rated}
+
+
+def test_most_rated_items_find_liked_ones_over_many_tasks(spark, many_tasks):
+    quality = {r["recommender"]: r for r in factorization.recommendation_quality(spark, small_dir()).collect()}
+    ratings = spark.read.parquet(f"{small_dir()}/user_ratings.parquet").toPandas()
+    base = ratings[ratings.split == "base"][["user_id", "item_id"]].drop_duplicates()
+    order = sorted(base.item_id.value_counts().items(), key=lambda n: (-n[1], n[0]))
+    rated = base.groupby("user_id").item_id.agg(set)
+    liked = ratings[(ratings.split == "test") & (ratings.rating >= 4) & ratings.user_id.isin(rated.index)]
+    hits = sum(len({i for i, _ in [n for n in order if n[0] not in rated[user]][:10]} & set(items))
+               for user, items in liked.groupby("user_id").item_id)
+    assert (quality["popular"]["raters"], quality["popular"]["hits"]) == (liked.user_id.nunique(), hits)
+    assert quality["model"]["raters"] == liked.user_id.nunique()

@@ -48,7 +48,7 @@ def test_folds_score_rows_they_have_not_seen(spark, rows):
 
 
 def test_layout_does_not_change_a_model(rows):
-    assert scores(fit(rows), rows) == scores(fit(rows.repartition(7), replace(PARAMS, rows_per_task=100, max_trees=10**4)), rows)
+    assert scores(fit(rows), rows) == scores(fit(rows.repartition(7), replace(PARAMS, rows_per_task=100, task_values=0, max_trees=10**4)), rows)
 
 
 def test_resumed_fit_equals_an_uninterrupted_one(rows):

@@ -51,6 +51,19 @@ def test_layout_does_not_change_a_model(rows):
     assert scores(fit(rows), rows) == scores(fit(rows.repartition(7), replace(PARAMS, rows_per_task=100, task_values=0, max_trees=10**4)), rows)
 
 
+def test_models_grow_in_tasks_of_their_own(spark, rows):
+    group = "growth of five models"
+    spark.sparkContext.setJobGroup(group, group)
+    growth = boosting.Growth(rows, ["a", "b", "c"], "tag", "uid", "fold", [boosting.FoldModel(h, 3) for h in range(5)], PARAMS)
+    spark.sparkContext.setJobGroup(group + ", trees", group)
+    growth.grow(1)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group + ", trees") for s in tracker.getJobInfo(j).stageIds]
+    growth.close()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 5 in [s.numTasks for s in stages if s]
+
+
 def test_resumed_fit_equals_an_uninterrupted_one(rows):
     part = fit(rows, replace(PARAMS, max_trees=4))
     assert {len(m.trees) for m in part.models} == {4}

@@ -64,6 +64,27 @@ def test_models_grow_in_tasks_of_their_own(spark, rows):
     assert 5 in [s.numTasks for s in stages if s]
 
 
+@pytest.mark.parametrize("depth", [4, 7])
+def test_rows_reach_the_nodes_that_a_walk_finds(depth):
+    rng = np.random.default_rng(depth)
+    tree, ranges = boosting.Tree.empty(depth), rng.integers(0, 256, (5, 500)).astype(np.uint8)
+    inner = 2 ** depth - 1
+    tree.feature[:inner], tree.cut[:inner] = rng.integers(-1, 5, inner), rng.integers(0, 255, inner)
+    tree.feature[0] = 0
+
+    def walk(row):
+        node = 0
+        while tree.feature[node] >= 0:
+            node = 2 * node + 1 + int(row[tree.feature[node]] > tree.cut[node])
+        return node
+
+    assert tree.reached(ranges).tolist() == [walk(row) for row in ranges.T]
+
+
+def test_models_of_many_accounts_grow_in_tasks_of_their_own():
+    assert 300_000 * 105 <= boosting.TreeParams().task_values
+
+
 def test_resumed_fit_equals_an_uninterrupted_one(rows):
     part = fit(rows, replace(PARAMS, max_trees=4))
     assert {len(m.trees) for m in part.models} == {4}

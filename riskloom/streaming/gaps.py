@@ -1,11 +1,12 @@
 """Gaps between consecutive events of an account, kept up to date from both logs read as streams.
 
-The state of an account, log and day is the ordered list of its distinct
-instants, at most one a second, however busy the account is.  A new event takes
-its place in that list, however late it arrives.  It and the events on both
-sides are written again to the changelog table.  Only the first and the last
-event of a day have neighbours on other days; these few are joined up when the
-table is read.
+The state holds the ordered distinct instants of every account, log and day, at
+most one a second, however busy the account is.  A state entry takes in all
+accounts of a bucket, so that many accounts cost no more steps than few.  A new
+event takes its place in its account's list, however late it arrives.  It and
+the events on both sides are written again to the changelog table.  Only the
+first and the last event of a day have neighbours on other days; these few are
+joined up when the table is read.
 """
 
 from __future__ import annotations
@@ -26,43 +27,49 @@ from riskloom.streaming.changelog import current_table, read_stream, start_chang
 KEYS = ["log", "uid", "time_stamp"]
 VALUES = ["n", "previous", "following"]
 DAY_SECONDS = 86_400
-#: Distinct instants in ascending order and the number of events at each, both as 64-bit integers.
-STATE_SCHEMA = "instants binary, counts binary"
+#: State entries per log and day; a checkpoint goes on only with the number that it began with.
+BUCKETS = 256
+#: Accounts, their distinct instants in ascending order and the number of events at each, all as 64-bit integers.
+STATE_SCHEMA = "accounts binary, instants binary, counts binary"
 CHANGE_SCHEMA = "log string, uid long, time_stamp long, n long, previous long, following long"
 
 
-def _add(instants: np.ndarray, counts: np.ndarray, more: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    merged, place = np.unique(np.concatenate([instants, more]), return_inverse=True)
-    total = np.zeros(len(merged), np.int64)
-    np.add.at(total, place, np.concatenate([counts, n]))
-    return merged, total
+def _merged(*parts: np.ndarray) -> np.ndarray:
+    """One column per account and instant, in this order; ``parts`` have lines for both and for numbers to add up."""
+    rows = np.concatenate(parts, axis=1)
+    rows = rows[:, np.lexsort((rows[1], rows[0]))]
+    new = np.flatnonzero(np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))[:rows.shape[1]])
+    return np.concatenate([rows[:2, new], np.add.reduceat(rows[2:], new, axis=1)]) if len(new) else rows
 
 
 def place_events(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Put a day's new events in their places; yield the instants that changed and their neighbours.
+    """Put new events of a day and bucket in their places; yield the instants that changed and their neighbours.
 
-    The first and the last instant of the day name themselves as the neighbour that they lack.
+    An account's first and last instant of the day name themselves as the neighbour that they lack.
     """
-    none = np.empty(0, np.int64)
-    arrived, n = none, none
+    arrived = np.empty((3, 0), np.int64)
     for chunk in chunks:
-        arrived, n = _add(arrived, n, *np.unique(chunk["time_stamp"].to_numpy(np.int64), return_counts=True))
-    known = [np.frombuffer(part, np.int64) for part in state.get] if state.exists else [none, none]
-    instants, counts = _add(*known, arrived, n)
-    state.update((instants.tobytes(), counts.tobytes()))
-    changed = np.isin(instants, arrived)
-    changed[1:] |= np.isin(instants[:-1], arrived)
-    changed[:-1] |= np.isin(instants[1:], arrived)
-    rows = pd.DataFrame({"log": key[0], "uid": key[1], "time_stamp": instants, "n": counts,
-                         "previous": np.append(instants[:1], instants[:-1]),
-                         "following": np.append(instants[1:], instants[-1:])})
+        events = chunk[["uid", "time_stamp"]].to_numpy(np.int64).T
+        arrived = _merged(arrived, np.concatenate([events, np.ones((1, events.shape[1]), np.int64)]))
+    known = np.stack([np.frombuffer(part, np.int64) for part in state.get]) if state.exists else np.empty((3, 0), np.int64)
+    # The last line counts what arrived now.
+    account, instant, n, fresh = _merged(np.concatenate([known, np.zeros_like(known[:1])]), np.concatenate([arrived, arrived[2:]]))
+    state.update((account.tobytes(), instant.tobytes(), n.tobytes()))
+    together = account[1:] == account[:-1]
+    changed = fresh > 0
+    changed[1:] |= together & (fresh[:-1] > 0)
+    changed[:-1] |= together & (fresh[1:] > 0)
+    previous, following = instant.copy(), instant.copy()
+    previous[1:][together], following[:-1][together] = instant[:-1][together], instant[1:][together]
+    rows = pd.DataFrame({"log": key[0], "uid": account, "time_stamp": instant, "n": n, "previous": previous, "following": following})
     yield rows[changed]
 
 
 def changed_instants(events: DataFrame) -> DataFrame:
     """The stream ``events`` (log, uid, time_stamp) as changes of instants, with their neighbours of the same day."""
     day = F.floor(F.col("time_stamp") / DAY_SECONDS).alias("day")
-    return events.select("log", "uid", day, "time_stamp").groupBy("log", "uid", "day").applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64("uid"), F.lit(BUCKETS)).alias("bucket")
+    return events.select("log", day, bucket, "uid", "time_stamp").groupBy("log", "day", "bucket").applyInPandasWithState(
         place_events, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 

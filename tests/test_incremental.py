@@ -173,3 +173,21 @@ def test_a_late_event_corrects_both_neighbours(spark, scratch):
         got = gaps.event_gaps_table(spark, paths[2]).collect()
         assert sorted(((r["before_time"], r["next_time"]) for r in got), key=lambda g: (g[0] is not None, g[1] is None, g)) \
             == sorted(result, key=lambda g: (g[0] is not None, g[1] is None, g))
+
+
+def test_one_state_entry_keeps_the_gaps_of_many_accounts():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state = State()
+
+    def place(*events):
+        [rows] = gaps.place_events(("op", 3, 0), iter([pd.DataFrame(events, columns=["uid", "time_stamp"])]), state)
+        return sorted(rows.drop(columns="log").itertuples(index=False, name=None))
+
+    assert place((2, 50), (1, 10), (1, 40), (2, 50)) == [(1, 10, 1, 10, 40), (1, 40, 1, 10, 40), (2, 50, 2, 50, 50)]
+    assert place((1, 20)) == [(1, 10, 1, 10, 20), (1, 20, 1, 10, 40), (1, 40, 1, 20, 40)]
+    assert place((2, 45)) == [(2, 45, 1, 45, 50), (2, 50, 2, 45, 50)]

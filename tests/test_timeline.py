@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from riskloom.operators.ordered import neighbor_values
 from riskloom.operators.trailing import trailing_members, trailing_sums, with_session_start
 
 
@@ -30,3 +31,11 @@ def test_session_ends_after_the_pause(spark):
     df = spark.createDataFrame([(1, t) for t in (0, 1000, 2800, 2800, 4601)] + [(2, 2000)], "uid long, time_stamp long")
     found = sorted(tuple(r) for r in with_session_start(df, ["uid"], 1800).select("uid", "time_stamp", "started").collect())
     assert found == [(1, 0, 0), (1, 1000, 0), (1, 2800, 0), (1, 2800, 0), (1, 4601, 4601), (2, 2000, 2000)]
+
+
+def test_neighbours_are_sorted_without_the_edges_of_other_partitions(spark):
+    events = spark.createDataFrame([(u, t) for u in range(3) for t in (5, 9, 9)], "uid long, t long")
+    found = neighbor_values(events, "t", ["t"], ["uid"])
+    assert sorted((tuple(r)[1:] for r in found.where("uid = 1").collect()), key=str) == [(5, None, 9), (9, 5, 9), (9, 9, None)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Window [lag")    # the join comes after the window

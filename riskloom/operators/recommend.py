@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,16 +86,24 @@ def top_items(users: DataFrame, items: DataFrame, rated: DataFrame, k: int = 10)
     def best(raters: pa.Table, items: pa.Table) -> pa.Table:
         items = items.sort_by("item")
         number, weight, factors = items["item"].to_numpy(), items["w"].to_numpy(), matrix(items["v"])
-        out = []
+        names, out = ["user", "item", "score"], []
         for chunk in raters.to_batches(max_chunksize=500) if len(number) else []:
             score = chunk["w"].to_numpy()[:, None] + weight + matrix(chunk["v"]) @ factors.T
-            for row, (user, seen) in enumerate(zip(chunk["user"].to_pylist(), chunk["rated"].to_pylist())):
-                score[row, np.isin(number, seen or [])] = -np.inf
-                order = np.argsort(-score[row], kind="stable")[:k]
-                out += [(user, int(number[i]), float(score[row, i])) for i in order if score[row, i] > -np.inf]
-        columns = zip(*out) if out else ([], [], [])
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
-                        names=["user", "item", "score"])
+            row, seen = pc.list_parent_indices(chunk["rated"]).to_numpy(), pc.list_flatten(chunk["rated"]).to_numpy()
+            place = np.searchsorted(number, seen).clip(max=len(number) - 1)
+            here = number[place] == seen
+            score[row[here], place[here]] = -np.inf
+            np.fmax(score, -np.inf, out=score)
+            # All scores that reach the k-th best of their rater, so that ties are settled by item.
+            least = np.partition(score, -min(k, len(number)), axis=1)[:, -min(k, len(number)), None]
+            row, place = np.nonzero((score >= least) & (score > -np.inf))
+            order = np.lexsort((place, -score[row, place], row))
+            row, place = row[order], place[order]
+            first = np.arange(len(row)) - np.searchsorted(row, row) < k
+            row, place = row[first], place[first]
+            out.append(pa.table([chunk["user"].take(pa.array(row)).cast("int64"), pa.array(number[place].astype(np.int64)),
+                                 pa.array(score[row, place])], names=names))
+        return pa.concat_tables(out) if out else pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names=names)
 
     found = left.groupBy("part", "block").cogroup(right.groupBy("part", "block")).applyInArrow(
         best, "user long, item long, score double")

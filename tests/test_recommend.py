@@ -46,6 +46,14 @@ def test_blocks_meet_when_spread_over_many_tasks(spark, monkeypatch, many_tasks)
     assert found == {(u, rank, 8 - rank + u % 2) for u in range(40) for rank in (1, 2)}
 
 
+def test_a_large_block_is_ranked_with_ties_and_unknown_items(spark):
+    items = spark.range(3000).select(F.col("id").alias("item"), (F.col("id") % 7).cast("double").alias("w"), F.array(F.lit(0.0)).alias("v"))
+    users = spark.range(1200).select(F.col("id").alias("user"), F.lit(0.0).alias("w"), F.array(F.lit(1.0)).alias("v"))
+    rated = spark.createDataFrame([(u, i) for u in range(0, 1200, 3) for i in (6, 20, 5000)], "user long, item long")
+    found = {(r["user"], r["rank"], r["item"]) for r in recommend.top_items(users, items, rated, 3).collect()}
+    assert found == {(u, rank, i) for u in range(1200) for rank, i in enumerate((6, 13, 20) if u % 3 else (13, 27, 34), 1)}
+
+
 def test_quality_of_lists(spark):
     lists = spark.createDataFrame([(1, 1, 7), (1, 2, 8), (1, 3, 9), (2, 1, 7)], "user long, rank int, item long")
     liked = spark.createDataFrame([(1, 8), (1, 5), (2, 6), (3, 7)], "user long, item long")

@@ -85,6 +85,15 @@ def test_models_of_many_accounts_grow_in_tasks_of_their_own():
     assert 300_000 * 105 <= boosting.TreeParams().task_values
 
 
+def test_of_two_siblings_the_smaller_is_summed_up():
+    sums = np.zeros((3, 1, 4))
+    sums[0, 0], sums[1, 0], sums[2, 0] = np.array([9, 9, 9, -40]) * boosting.UNIT, 9 * boosting.UNIT, [30, 30, 30, 20]
+    tree = boosting.Tree.empty(2)
+    assert [pair[1:] for pair in boosting._split_nodes(tree, {0: sums}, np.array([5]), PARAMS)] == [(2, 1)]
+    assert (tree.feature[0], tree.cut[0]) == (5, 2)
+    assert boosting._split_nodes(tree, {1: sums}, np.array([5]), PARAMS) == [] and tree.feature[1] == 5  # leaves follow
+
+
 def test_resumed_fit_equals_an_uninterrupted_one(rows):
     part = fit(rows, replace(PARAMS, max_trees=4))
     assert {len(m.trees) for m in part.models} == {4}
